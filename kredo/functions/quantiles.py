@@ -1,44 +1,56 @@
 """Exact quantiles without sorting a whole column in one task.
 
-An exact median or quartile of a billion values cannot be computed by
-holding every value in one task, which is what a global ``percentile``
-aggregate does. Instead:
+A global ``percentile`` aggregate holds every distinct value of a column in
+one task, which does not survive a billion-row column. Instead:
 
 1. One pass computes each column's count and approximate quantiles
-   (``percentile_approx``, whose rank error is bounded by ``n / accuracy``).
-   Two approximate values per target bracket the exact rank with a margin.
-2. A second pass counts the values below each bracket and groups the values
-   inside it by value (partial aggregation keeps this small: a bracket holds
-   about ``4 n / accuracy`` rows, fewer distinct values).
-3. A window per target, over the bracket's few values, finds the values at
-   the two ranks around ``q (n - 1)``, which are then interpolated linearly.
-
-Only a handful of numbers per target reach the driver. If a bracket ever
-misses its rank the column falls back to Spark's exact ``percentile``.
+   (``percentile_approx``, rank error at most ``n / accuracy``); two
+   approximate values per target bracket the exact rank with a margin.
+   Overlapping brackets of a column are merged into disjoint intervals.
+2. A second pass puts every value in a segment: a gap between intervals
+   (only counted) or an interval (counted per distinct value). One
+   ``groupBy(column, segment, value)`` with partial aggregation produces a
+   table whose size is set by the interval widths, not by the data size.
+3. Segment totals (a few per target) give each interval's starting rank; a
+   window per interval, over that interval's few values, finds the values at
+   the ranks around ``q (n - 1)``, which are interpolated linearly.
+
+The accuracy grows with the column size so each interval stays small.
+Only a few numbers per target reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10000
+MIN_ACCURACY = 10000
+MAX_ACCURACY = 1000000
+
+
+def accuracy_for(n: int) -> int:
+    """Sketch accuracy that keeps an interval near a few thousand values."""
+    return int(min(MAX_ACCURACY, max(MIN_ACCURACY, n // 2000)))
+
 
+def segment_of(x: Column, bounds: list[float]) -> Column:
+    """Number of bounds at or below ``x`` (bounds sorted ascending), as int.
 
-def _bracket_probs(n: int, q: float, accuracy: int) -> tuple[int, int, float, float]:
-    pos = q * (n - 1)
-    k0, k1 = math.floor(pos), math.ceil(pos)
-    margin = 2.0 / accuracy + 1.0 / n
-    return k0, k1, max(0.0, k0 / n - margin), min(1.0, (k1 + 1) / n + margin)
+    The bounds are one literal array, so the expression stays small whatever
+    their number.
+    """
+    if not bounds:
+        return F.lit(0)
+    arr = F.array(*[F.lit(float(b)) for b in bounds])
+    return F.size(F.filter(arr, lambda b: b <= x))
 
 
 def exact_quantiles(
     df: DataFrame,
     columns: list[str],
     probs: list[float],
-    accuracy: int = DEFAULT_ACCURACY,
 ) -> dict[tuple[str, float], float | None]:
     """Exact, linearly interpolated quantiles of the non-null values of each column.
 
@@ -46,106 +58,111 @@ def exact_quantiles(
     sorted values, counting from 0, interpolated between neighbours. A column
     with no value gives None. NaN must have been made null beforehand.
     """
-    if not columns or not probs:
-        return {}
     uprobs = sorted(set(float(p) for p in probs))
-    # Pass 1: counts and the approximate values at every bracket probability.
-    n_row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    counts = {c: int(n_row[f"n{i}"]) for i, c in enumerate(columns)}
-    brackets = {}
-    approx_aggs = []
-    for i, c in enumerate(columns):
+    result: dict[tuple[str, float], float | None] = {(c, q): None for c in columns for q in uprobs}
+    if not columns or not uprobs:
+        return result
+    xs = {c: F.col(c).cast("double") for c in columns}
+    counts_row = df.agg(*[F.count(xs[c]).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    counts = {c: int(counts_row[f"n{i}"]) for i, c in enumerate(columns)}
+    live = [c for c in columns if counts[c] > 0]
+    if not live:
+        return result
+
+    # Pass 1: approximate values at the bracket probabilities.
+    plan = {}
+    aggs = []
+    for i, c in enumerate(live):
         n = counts[c]
-        if n == 0:
-            continue
-        bp = []
+        acc = accuracy_for(n)
+        margin = 2.0 / acc + 1.0 / n
+        tg = []
         for q in uprobs:
-            k0, k1, pl, ph = _bracket_probs(n, q, accuracy)
-            bp += [pl, ph]
-            brackets[(c, q)] = (k0, k1, pl, ph)
-        approx_aggs.append(
-            F.percentile_approx(F.col(c).cast("double"), F.array(*[F.lit(p) for p in bp]),
-                                accuracy).alias(f"a{i}")
+            pos = q * (n - 1)
+            k0, k1 = math.floor(pos), math.ceil(pos)
+            tg.append((q, pos, k0, k1, max(0.0, k0 / n - margin), min(1.0, (k1 + 1) / n + margin)))
+        plan[c] = tg
+        bp = [p for t in tg for p in (t[4], t[5])]
+        aggs.append(F.percentile_approx(xs[c], F.array(*[F.lit(p) for p in bp]), acc).alias(f"a{i}"))
+    approx = df.agg(*aggs).first()
+
+    # Merge brackets into disjoint intervals per column.
+    intervals: dict[str, list[list[float]]] = {}
+    target_interval: dict[tuple[str, float], int] = {}
+    for i, c in enumerate(live):
+        vals = approx[f"a{i}"]
+        raw = []
+        for j, (q, pos, k0, k1, pl, ph) in enumerate(plan[c]):
+            lo = -math.inf if pl <= 0.0 else float(vals[2 * j])
+            hi = math.inf if ph >= 1.0 else float(vals[2 * j + 1])
+            raw.append((lo, hi, q))
+        raw.sort()
+        merged: list[list[float]] = []
+        owner = {}
+        for lo, hi, q in raw:
+            if merged and lo <= math.nextafter(merged[-1][1], math.inf):
+                merged[-1][1] = max(merged[-1][1], hi)
+            else:
+                merged.append([lo, hi])
+            owner[q] = len(merged) - 1
+        intervals[c] = merged
+        for q, idx in owner.items():
+            target_interval[(c, q)] = idx
+
+    # Pass 2: segment every value; keep distinct values only inside intervals.
+    structs = []
+    for ci, c in enumerate(live):
+        bounds = []
+        for lo, hi in intervals[c]:
+            bounds += [lo, math.nextafter(hi, math.inf) if hi != math.inf else math.inf]
+        finite = [b for b in bounds if b != math.inf]
+        seg = segment_of(xs[c], finite)
+        structs.append(F.struct(F.lit(ci).alias("ci"), seg.alias("seg"),
+                                F.when(seg % 2 == 1, xs[c]).alias("v"), xs[c].isNotNull().alias("present")))
+    long = df.select(F.explode(F.array(*structs)).alias("s")).select("s.*").where("present")
+    counted = long.groupBy("ci", "seg", "v").agg(F.count(F.lit(1)).alias("cnt")).cache()
+    try:
+        totals = counted.groupBy("ci", "seg").agg(F.sum("cnt").alias("t")).collect()
+        by_col: dict[int, dict[int, int]] = {}
+        for r in totals:
+            by_col.setdefault(r["ci"], {})[r["seg"]] = int(r["t"])
+        targets = []
+        for ci, c in enumerate(live):
+            seg_tot = by_col.get(ci, {})
+            for tid_q in plan[c]:
+                q, pos, k0, k1 = tid_q[0], tid_q[1], tid_q[2], tid_q[3]
+                seg = 2 * target_interval[(c, q)] + 1
+                base = sum(t for s, t in seg_tot.items() if s < seg)
+                targets.append((len(targets), ci, seg, base, k0, k1, c, q, pos))
+        meta = df.sparkSession.createDataFrame(
+            [(t[0], t[1], t[2], t[3], t[4], t[5]) for t in targets],
+            "tid int, ci int, seg int, base long, k0 long, k1 long",
         )
-    result: dict[tuple[str, float], float | None] = {(c, q): None for c in columns for q in uprobs}
-    if not approx_aggs:
-        return result
-    a_row = df.agg(*approx_aggs).first()
-    targets = []  # (target id, column, q, k0, k1, lo, hi)
-    for i, c in enumerate(columns):
-        if counts[c] == 0:
-            continue
-        vals = a_row[f"a{i}"]
-        for j, q in enumerate(uprobs):
-            k0, k1, pl, ph = brackets[(c, q)]
-            lo = None if pl <= 0.0 else float(vals[2 * j])
-            hi = None if ph >= 1.0 else float(vals[2 * j + 1])
-            targets.append((len(targets), c, q, k0, k1, lo, hi))
-
-    # Pass 2: per target, values below the bracket and value counts inside it.
-    def inside(t):
-        _, c, _, _, _, lo, hi = t
-        x = F.col(c).cast("double")
-        cond = x.isNotNull()
-        if lo is not None:
-            cond = cond & (x >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (x <= F.lit(hi))
-        return cond
-
-    def below(t):
-        _, c, _, _, _, lo, _ = t
-        if lo is None:
-            return F.lit(0).cast("bigint")
-        return F.count_if(F.col(c).cast("double") < F.lit(lo))
-
-    below_row = df.agg(*[below(t).alias(f"b{t[0]}") for t in targets]).first()
-    exploded = df.select(
-        F.explode(
-            F.filter(
-                F.array(*[
-                    F.struct(F.lit(t[0]).alias("tid"), F.col(t[1]).cast("double").alias("v"),
-                             inside(t).alias("keep"))
-                    for t in targets
-                ]),
-                lambda s: s["keep"],
-            )
-        ).alias("s")
-    ).select("s.tid", "s.v")
-    counted = exploded.groupBy("tid", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    meta = df.sparkSession.createDataFrame(
-        [(t[0], int(below_row[f"b{t[0]}"]), t[3], t[4]) for t in targets],
-        "tid int, below long, k0 long, k1 long",
-    )
-    w = Window.partitionBy("tid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        counted.join(F.broadcast(meta), "tid")
-        .withColumn("upto", F.col("below") + F.sum("cnt").over(w))
-        .withColumn("start", F.col("upto") - F.col("cnt"))
-    )
-    picked = ranked.groupBy("tid").agg(
-        F.min(F.when((F.col("start") <= F.col("k0")) & (F.col("upto") > F.col("k0")), F.col("v"))).alias("v0"),
-        F.min(F.when((F.col("start") <= F.col("k1")) & (F.col("upto") > F.col("k1")), F.col("v"))).alias("v1"),
-        F.max("upto").alias("top"),
-        F.first("below").alias("below"),
-    ).collect()
+        w = Window.partitionBy("ci", "seg").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = (counted.where(F.col("v").isNotNull())
+                  .withColumn("run", F.sum("cnt").over(w)))
+        joined = ranked.join(F.broadcast(meta), ["ci", "seg"])
+        upto = F.col("base") + F.col("run")
+        start = upto - F.col("cnt")
+        picked = joined.groupBy("tid").agg(
+            F.min(F.when((start <= F.col("k0")) & (upto > F.col("k0")), F.col("v"))).alias("v0"),
+            F.min(F.when((start <= F.col("k1")) & (upto > F.col("k1")), F.col("v"))).alias("v1"),
+        ).collect()
+    finally:
+        counted.unpersist()
     found = {r["tid"]: r for r in picked}
     missed = set()
-    for t in targets:
-        tid, c, q, k0, k1, _, _ = t
+    for tid, ci, seg, base, k0, k1, c, q, pos in targets:
         r = found.get(tid)
         if r is None or r["v0"] is None or r["v1"] is None:
             missed.add(c)
             continue
-        pos = q * (counts[c] - 1)
         v0, v1 = float(r["v0"]), float(r["v1"])
         result[(c, q)] = v0 + (pos - k0) * (v1 - v0)
-    if missed:
+    if missed:  # a bracket missed its rank: exact aggregate for that column only
         cols = sorted(missed)
-        row = df.agg(*[
-            F.percentile(F.col(c).cast("double"), F.array(*[F.lit(q) for q in uprobs])).alias(f"p{i}")
-            for i, c in enumerate(cols)
-        ]).first()
+        row = df.agg(*[F.percentile(xs[c], F.array(*[F.lit(q) for q in uprobs])).alias(f"p{i}")
+                       for i, c in enumerate(cols)]).first()
         for i, c in enumerate(cols):
             for j, q in enumerate(uprobs):
                 result[(c, q)] = float(row[f"p{i}"][j])

@@ -36,3 +36,14 @@ def table_path(spark: SparkSession, *parts: str) -> str:
 def new_run_id() -> str:
     """A fresh identifier for one run of a job; folders it names are the run's own."""
     return uuid.uuid4().hex[:12]
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a table feeds several actions (a fit and then a transform):
+    the stored copy is read instead of recomputing the plan, and a lost
+    executor recomputes from the checkpoint rather than from the raw scan.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
