@@ -3,16 +3,25 @@
 Some queries ship with a SQL text beside their code (``<query>.sql``) that
 computes the same result in plain SQL over the stored tables registered as
 views under their own names. The SQL is written for DuckDB and is only used
-to check the Spark plans; it is never executed by the jobs. Texts that read
-the cleaned payments refer to a relation ``payments`` (or
-``incoming_payments``) and get its definition prefixed here.
+to check the Spark plans; the jobs never execute it.
+
+Relations a text may use besides the stored tables:
+
+* ``payments`` / ``incoming_payments``: the cleaned payments of the two
+  deliveries (``cleaned_payments.sql``);
+* ``ref_<query>``: the result of another query's reference SQL.
+
+A first line ``-- payments from: ref_<query>`` makes ``payments`` (for the
+text and every text it refers to) the result of that query instead.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _PACKAGES = ["kredo.sources", "kredo.plans", "kredo.operators", "kredo.streaming"]
+_DIRECTIVE = re.compile(r"^\s*--\s*payments from:\s*(ref_[a-z_]+)\s*$", re.M)
 
 
 def _read(name: str) -> str | None:
@@ -27,42 +36,42 @@ def _cleaned(table: str) -> str:
     return _read("cleaned_payments").replace("{table}", table)
 
 
-def reference_sql(name: str) -> str | None:
-    """The reference SQL of a query, with the relations it uses defined.
+def _uses(body: str, rel: str) -> bool:
+    return re.search(r"\b" + rel + r"\b", body) is not None
+
 
-    ``payments`` and ``incoming_payments`` are the cleaned payments of the two
-    deliveries; ``ref_<query>`` is the result of another query's reference SQL.
-    """
-    body = _read(name)
-    if body is None:
+def reference_sql(name: str, payments_source: str | None = None) -> str | None:
+    """The reference SQL of a query, with every relation it uses defined."""
+    text = _read(name)
+    if text is None:
         return None
-    body = "\n".join(l for l in body.strip().splitlines() if not l.lstrip().startswith("--"))
-    body = body.rstrip(";")
+    m = _DIRECTIVE.search(text)
+    if m and payments_source is None:
+        payments_source = m.group(1)
+    body = "\n".join(line for line in text.strip().splitlines() if not line.lstrip().startswith("--"))
+    body = body.rstrip().rstrip(";")
     ctes = []
-    import re
-
+    if _uses(body, "payments") and payments_source is not None:
+        src = reference_sql(payments_source[len("ref_"):])
+        ctes.append(f"payments AS ({src})")
+    elif _uses(body, "payments"):
+        ctes.append(f"payments AS ({_cleaned('transactions')})")
+    if _uses(body, "incoming_payments"):
+        ctes.append(f"incoming_payments AS ({_cleaned('transactions_incoming')})")
     for other in sorted(set(re.findall(r"\bref_([a-z_]+)\b", body))):
-        sub = reference_sql(other)
+        sub = reference_sql(other, payments_source)
         if sub is None:
             raise KeyError(f"no reference SQL for {other}")
         ctes.append(f"ref_{other} AS ({sub})")
-    for rel, table in (("payments", "transactions"), ("incoming_payments", "transactions_incoming")):
-        if _uses(body, rel):
-            ctes.append(f"{rel} AS ({_cleaned(table)})")
     if not ctes:
         return body
     if body[:4].upper() == "WITH":
-        return "WITH " + ", ".join(ctes) + ", " + body[4:].lstrip()
-    return "WITH " + ", ".join(ctes) + "\n" + body
-
-
-def _uses(body: str, rel: str) -> bool:
-    import re
-
-    return re.search(r"\b" + rel + r"\b", body) is not None
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 def reference_queries(names: list[str]) -> dict[str, str]:
+    """Reference SQL of each named query that has one."""
     out = {}
     for n in names:
         s = reference_sql(n)
