@@ -20,22 +20,36 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kredo.operators import aggregate as agg
 from kredo.plans.features import KEY, RFM_COLUMNS, TIME
 from kredo.session import new_run_id, table_path
-from kredo.sources.tables import read_transactions
+from kredo.sources.tables import TRANSACTION_SCHEMA, read_transactions
 from kredo.sources.transactions import batch_number, clean_payments, first_delivery
 
 log = logging.getLogger("kredo")
 
 
+# Schema of the stored processed payments, with the partition column of each load.
+PAYMENT_TABLE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.TimestampNTZType() if f.name == TIME else f.dataType)
+     for f in TRANSACTION_SCHEMA.fields] + [T.StructField("load", T.StringType())]
+)
+
+
 class PaymentTable:
     """An append-only processed payments table, partitioned by load."""
 
     def __init__(self, path: str):
         self.path = path
 
+    @classmethod
+    def create_empty(cls, spark: SparkSession, name: str) -> "PaymentTable":
+        table = cls(table_path(spark, name, f"run={new_run_id()}"))
+        spark.createDataFrame([], PAYMENT_TABLE_SCHEMA).write.partitionBy("load").parquet(table.path)
+        return table
+
     @classmethod
     def create(cls, spark: SparkSession, payments: DataFrame, name: str = "payment_table") -> "PaymentTable":
         table = cls(table_path(spark, name, f"run={new_run_id()}"))
@@ -46,7 +60,7 @@ class PaymentTable:
         rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(self.path)
 
     def raw(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return spark.read.schema(PAYMENT_TABLE_SCHEMA).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The resolved table: one row per TransactionId, its first delivery."""
