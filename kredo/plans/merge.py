@@ -132,15 +132,28 @@ class FeatureTable:
     def upsert(self, spark: SparkSession, payments: PaymentTable, delta: DataFrame) -> None:
         """Re-aggregate only the customers the delivery touched, then store a new version."""
         resolved = payments.read(spark)
-        replaced = resolved.join(delta.select("TransactionId"), "TransactionId", "left_semi")
-        touched = delta.select(KEY).unionByName(replaced.select(KEY)).distinct()
-        affected = resolved.join(touched, resolved[KEY].eqNullSafe(touched[KEY]), "left_semi")
-        fresh = feature_state(affected)
+        touched = touched_customers(spark, payments, delta)
+        fresh = feature_state(rows_of_customers(resolved, touched))
         old = self.state(spark)
         kept = old.join(touched, old[KEY].eqNullSafe(touched[KEY]), "left_anti")
         self.write(kept.unionByName(fresh))
 
 
+def touched_customers(spark: SparkSession, payments: PaymentTable, delta: DataFrame) -> DataFrame:
+    """Customers whose payments a delivery changed: its own, and those of every
+    stored version of a payment it re-delivered (a re-delivery may move a
+    payment to another customer). The null key counts as a customer here,
+    because its payments take part in the recency snapshot."""
+    ids = delta.select("TransactionId")
+    stored = payments.raw(spark).join(ids, "TransactionId", "left_semi").select(KEY)
+    return delta.select(KEY).unionByName(stored).distinct()
+
+
+def rows_of_customers(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Payments of the given customers (null-safe on the key)."""
+    return payments.join(customers, payments[KEY].eqNullSafe(customers[KEY]), "left_semi")
+
+
 def upserted_features(spark: SparkSession, base_dir: str) -> DataFrame:
     payments = PaymentTable.create(spark, clean_payments(read_transactions(spark, base_dir)))
     features = FeatureTable.create(spark, feature_state(payments.read(spark)))

@@ -9,4 +9,7 @@ SELECT TransactionId, BatchId, AccountId, SubscriptionId, CustomerId, CurrencyCo
        PricingStrategy, FraudResult
 FROM both_raw
 QUALIFY row_number() OVER (PARTITION BY TransactionId
-                           ORDER BY TRY_CAST(substr(BatchId, 9) AS HUGEINT) NULLS LAST, BatchId) = 1
+                           ORDER BY TRY_CAST(substr(BatchId, 9) AS HUGEINT) NULLS LAST, BatchId,
+                                    AccountId, SubscriptionId, CustomerId, CurrencyCode, CountryCode, ProviderId,
+                                    ProductId, ProductCategory, ChannelId, Amount, Value, TransactionStartTime,
+                                    PricingStrategy, FraudResult) = 1

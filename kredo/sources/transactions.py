@@ -54,8 +54,11 @@ def first_delivery(rows: DataFrame, tie_breaks: list[str] | None = None) -> Data
     shuffle, so each key moves at most once per input partition. Keys are
     near-unique, so the shuffle is not skewed by hot customers.
     """
+    # Rows of one payment and batch that still differ are ordered by all
+    # columns, so that the choice is the same on every run.
+    rest = [c for c in rows.columns if c not in ("TransactionId", "BatchId")] if tie_breaks is None else tie_breaks
     order = [batch_number().asc_nulls_last(), F.col("BatchId")]
-    order += [F.col(c) for c in (tie_breaks or [])]
+    order += [F.col(c).asc_nulls_last() for c in rest]
     w = Window.partitionBy("TransactionId").orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 

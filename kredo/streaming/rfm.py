@@ -1,12 +1,16 @@
 """Per-customer recency, frequency and monetary value, maintained from a stream.
 
-The stream is de-duplicated on the payment key with Spark's state store
-(so a repeat is dropped however late it arrives) and aggregated per
-customer with a streaming ``groupBy``, whose state survives restarts through
-the checkpoint. Each micro-batch's updated customer rows are appended to a
-result table tagged with the batch id; the current value of a customer is its
-row of the latest batch. Recency is derived when the table is read, from the
-newest payment time over all customers, so it moves as payments arrive.
+Each micro-batch is merged into an append-only processed payment table with
+the "smallest batch number wins" rule, so repeats and re-deliveries count
+once however far apart they arrive. The customers the batch touched are then
+re-aggregated from the resolved payments and their rows appended to a
+result table tagged with the batch id; a customer's current value is its
+row of the latest batch. A replayed batch (after a restart) merges nothing
+new and rewrites identical rows, so nothing is counted twice; the stream's
+checkpoint keeps the progress through the input.
+
+Recency is derived when the result is read, from the newest payment time
+over all customers (the null key included), so it moves as payments arrive.
 """
 
 from __future__ import annotations
@@ -15,29 +19,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kredo.functions.time import whole_days
+from kredo.plans.merge import PaymentTable, rows_of_customers, touched_customers
 from kredo.session import new_run_id, table_path
-from kredo.sources.transactions import parse_payment_columns
+from kredo.sources.transactions import clean_payments
 from kredo.streaming.ingest import payment_stream
 
 KEY = "CustomerId"
 
 
-def rfm_updates(stream: DataFrame) -> DataFrame:
-    """Streaming per-customer frequency, monetary value and last payment time."""
-    payments = parse_payment_columns(stream).select("TransactionId", KEY, "Value", "TransactionStartTime")
-    return (payments.dropDuplicates(["TransactionId"])
-            .groupBy(KEY)
-            .agg(F.count(F.lit(1)).alias("Frequency"),
-                 F.coalesce(F.sum("Value"), F.lit(0.0)).alias("Monetary"),
-                 F.max("TransactionStartTime").alias("last_time")))
+def rfm_state(payments: DataFrame) -> DataFrame:
+    """Frequency, monetary value and last payment time per customer (null key kept)."""
+    return payments.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("Frequency"),
+        F.coalesce(F.sum("Value"), F.lit(0.0)).alias("Monetary"),
+        F.max("TransactionStartTime").alias("last_time"),
+    )
+
 
+def run_rfm_stream(spark: SparkSession, stream: DataFrame, payments: PaymentTable, result_path: str,
+                   checkpoint: str) -> None:
+    """Consume everything available, keeping the per-customer result current."""
 
-def run_rfm_stream(stream: DataFrame, result_path: str, checkpoint: str) -> None:
-    def append(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(result_path)
+    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
+        s = batch.sparkSession
+        delta = payments.merge(s, clean_payments(batch), load=f"epoch-{epoch_id}")
+        touched = touched_customers(s, payments, delta)
+        fresh = rfm_state(rows_of_customers(payments.read(s), touched))
+        fresh.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(result_path)
 
-    q = (rfm_updates(stream).writeStream.outputMode("update").foreachBatch(append)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q = (stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
@@ -54,7 +65,8 @@ def read_rfm_result(spark: SparkSession, result_path: str) -> DataFrame:
 def stream_customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per customer, maintained from a payment stream."""
     run = new_run_id()
+    payments = PaymentTable.create_empty(spark, "streamed_rfm_payments")
     result = table_path(spark, "streams", "customer_rfm", f"run={run}")
-    run_rfm_stream(payment_stream(spark, base_dir, "transactions.parquet"), result,
+    run_rfm_stream(spark, payment_stream(spark, base_dir, "transactions.parquet"), payments, result,
                    table_path(spark, "streams", "customer_rfm_checkpoint", f"run={run}"))
     return read_rfm_result(spark, result)
