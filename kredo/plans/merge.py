@@ -72,11 +72,16 @@ class PaymentTable:
         Only the payment key and batch of the stored rows are read (column
         pruning), joined to the delivery on the key.
         """
+        cols = delivery.columns
         cand = first_delivery(delivery).withColumn("_b", batch_number())
         stored = self.raw(spark).groupBy("TransactionId").agg(F.min(batch_number()).alias("_sb"))
-        delta = (cand.join(stored, "TransactionId", "left")
-                 .where(F.col("_sb").isNull() | (F.col("_b") < F.col("_sb")))
-                 .select(*delivery.columns))
+        joined = cand.join(stored, "TransactionId", "left")
+        wins = joined.where(F.col("_sb").isNull() | (F.col("_b") < F.col("_sb"))).select(*cols)
+        # Same batch number as the stored row: keep it only if it is not a copy
+        # of a stored row, and let the read-time ordering choose between them.
+        ties = joined.where(F.col("_b") == F.col("_sb")).select(*cols)
+        tie_rows = self.raw(spark).select(*cols).join(ties.select("TransactionId"), "TransactionId", "left_semi")
+        delta = wins.unionByName(ties.subtract(tie_rows))
         load = load or f"delivery-{new_run_id()}"
         self._append(delta, load)
         added = self.raw(spark).where(F.col("load") == load).drop("load")
