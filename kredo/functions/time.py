@@ -45,16 +45,10 @@ def weekday_monday0(ts: str | Column) -> Column:
 
 
 def whole_days(later: str | Column, earlier: str | Column) -> Column:
-    """Whole 24-hour spans from ``earlier`` to ``later``, rounded down.
+    """Whole 24-hour spans from ``earlier`` to a not-earlier ``later``, rounded down.
 
-    Subtracting two TIMESTAMP_NTZ values gives a day-time interval, whose DAY
-    field is the floored day count for a non-negative span; no time zone and
+    Subtracting two TIMESTAMP_NTZ values gives a day-time interval whose DAY
+    field is the floored day count of a non-negative span; no time zone and
     no midnight counting is involved.
     """
-    span = col(later) - col(earlier)
-    days = F.extract(F.lit("DAY"), span).cast("bigint")
-    # A negative span with a partial day would truncate toward zero; floor it.
-    partial = F.extract(F.lit("HOUR"), span) * 3600 + F.extract(
-        F.lit("MINUTE"), span
-    ) * 60 + F.extract(F.lit("SECOND"), span)
-    return F.when((days <= 0) & (partial < 0), days - 1).otherwise(days)
+    return F.extract(F.lit("DAY"), col(later) - col(earlier)).cast("bigint")

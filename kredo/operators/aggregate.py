@@ -85,19 +85,25 @@ def with_time_features(payments: DataFrame, ts: str = TIME) -> DataFrame:
     )
 
 
-def recency_from_last(grouped: DataFrame, last: str, key: str = KEY,
-                      name: str = "Recency") -> DataFrame:
-    """Whole days from each group's ``last`` time to one day after the latest of all.
-
-    ``grouped`` still holds the null-key group, so the snapshot covers every
-    payment. The snapshot is a scalar subquery over the already aggregated
-    table (one row per customer), not a second pass over the payments; Spark
-    reuses the aggregation's shuffle for it.
+def snapshot_of(payments: DataFrame, ts: str = TIME) -> Column:
+    """One day after the latest payment time of all payments, as a scalar subquery.
+
+    A global ``max`` is merged map-side: each partition sends one value.
     """
-    snapshot = grouped.select(F.max(last) + F.expr("INTERVAL 1 DAY")).scalar()
-    return grouped.where(F.col(key).isNotNull()).withColumn(
-        name, whole_days(snapshot, F.col(last))
-    )
+    return payments.select(F.max(ts) + F.expr("INTERVAL 1 DAY")).scalar()
+
+
+def recency_from_last(grouped: DataFrame, last: str, key: str = KEY, name: str = "Recency",
+                      snapshot: Column | None = None) -> DataFrame:
+    """Whole days from each group's ``last`` time to the snapshot.
+
+    The snapshot defaults to one day after the latest ``last`` of all groups;
+    ``grouped`` then still holds the null-key group, so that every payment
+    counts. Null-key rows are removed from the result.
+    """
+    if snapshot is None:
+        snapshot = grouped.select(F.max(last) + F.expr("INTERVAL 1 DAY")).scalar()
+    return grouped.where(F.col(key).isNotNull()).withColumn(name, whole_days(snapshot, F.col(last)))
 
 
 def customer_amount_stats(payments: DataFrame, amount: str = "Amount",
@@ -125,8 +131,8 @@ def customer_modes(payments: DataFrame, columns=MODE_COLUMNS) -> DataFrame:
 
 def customer_recency(payments: DataFrame) -> DataFrame:
     """Whole days from each customer's last payment to the day after the latest payment."""
-    grouped = payments.groupBy(KEY).agg(F.max(TIME).alias("_last"))
-    return recency_from_last(grouped, "_last").select(KEY, "Recency")
+    grouped = payments.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max(TIME).alias("_last"))
+    return recency_from_last(grouped, "_last", snapshot=snapshot_of(payments)).select(KEY, "Recency")
 
 
 def customer_recency_as_of(payments: DataFrame, snapshot: str = "2025-06-01T00:00:00") -> DataFrame:
@@ -176,11 +182,11 @@ def latest_transaction_per_customer(payments: DataFrame) -> DataFrame:
 
 def rfm_metrics(payments: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per customer."""
-    grouped = payments.groupBy(KEY).agg(
+    grouped = payments.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
         F.max(TIME).alias("last_time"),
         F.count(F.lit(1)).alias("Frequency"),
         F.coalesce(F.sum("Value"), F.lit(0.0)).alias("Monetary"),
     )
-    return recency_from_last(grouped, "last_time").select(
+    return recency_from_last(grouped, "last_time", snapshot=snapshot_of(payments)).select(
         KEY, "Recency", "Frequency", "Monetary"
     )

@@ -41,26 +41,17 @@ BASIC_NUMERIC = [
 def rfm_features(payments: DataFrame) -> DataFrame:
     """Recency, frequency, value, hour and weekday statistics, and modal categories.
 
-    One aggregation computes everything per customer (null key included, for
-    the snapshot); recency then compares each customer's last time with the
-    snapshot, a scalar over the aggregated table.
+    One aggregation computes everything per customer; recency then compares
+    each customer's last time with the snapshot, a scalar subquery (a global
+    max, merged map-side) over all payments, null keys included.
     """
     grouped = (
         agg.with_time_features(payments)
+        .where(F.col(KEY).isNotNull())
         .groupBy(KEY)
         .agg(*agg.behaviour_aggs(), F.max(TIME).alias("_last"), *agg.mode_aggs())
     )
-    return agg.recency_from_last(grouped, "_last").select(*RFM_COLUMNS)
-
-
-def rfm_features_with_last(payments: DataFrame) -> DataFrame:
-    """``rfm_features`` plus ``last_time``, the state an incremental update needs."""
-    grouped = (
-        agg.with_time_features(payments)
-        .groupBy(KEY)
-        .agg(*agg.behaviour_aggs(), F.max(TIME).alias("last_time"), *agg.mode_aggs())
-    )
-    return agg.recency_from_last(grouped, "last_time").select(*RFM_COLUMNS, "last_time")
+    return agg.recency_from_last(grouped, "_last", snapshot=agg.snapshot_of(payments)).select(*RFM_COLUMNS)
 
 
 def basic_features_raw(payments: DataFrame) -> DataFrame:
