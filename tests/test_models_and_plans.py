@@ -69,6 +69,6 @@ def test_flagship_plan_aggregates_customers_once(spark, sf01):
     df = features.rfm_features(load_payments(spark, sf01))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    final = plan.split("+- == Initial Plan ==")[0]
+    final = plan.split("\n+- == Initial Plan ==")[0]
     assert final.count("Exchange hashpartitioning(CustomerId") == 1
     assert "ReusedExchange" in final
