@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kredo.functions.columns import id_number, nan_to_null
@@ -73,34 +73,20 @@ def load_payments(spark: SparkSession, base_dir: str, name: str = "transactions"
     return clean_payments(read_transactions(spark, base_dir, name))
 
 
-def ingest_observed(raw: DataFrame) -> tuple[DataFrame, Observation, Observation]:
-    """Clean payments while counting input rows, bad times and surviving rows.
+def ingest_metrics(raw: DataFrame, stored: DataFrame) -> dict:
+    """Input rows, rows with a present but invalid time, and removed repeats.
 
-    The counts are Spark observations: they are gathered during the write that
-    stores the table, with no extra pass over the data.
+    One aggregation over two columns of the input (the scan reads only those)
+    and a count of the stored table, answered from Parquet footers.
     """
-    seen = Observation("ingest_input")
-    kept = Observation("ingest_output")
     text = F.col(TIME_TEXT)
-    observed_in = raw.observe(
-        seen,
+    row = raw.agg(
         F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(text.isNotNull() & parse_utc_text(text).isNull()).alias(
-            "rows_with_invalid_time"
-        ),
-    )
-    cleaned = clean_payments(observed_in).observe(kept, F.count(F.lit(1)).alias("rows_out"))
-    return cleaned, seen, kept
-
-
-def ingest_metrics(seen: Observation, kept: Observation) -> dict:
-    a, b = seen.get, kept.get
-    return {
-        "rows_in": a["rows_in"],
-        "rows_with_invalid_time": a["rows_with_invalid_time"],
-        "rows_out": b["rows_out"],
-        "repeats_removed": a["rows_in"] - b["rows_out"],
-    }
+        F.count_if(text.isNotNull() & parse_utc_text(text).isNull()).alias("rows_with_invalid_time"),
+    ).first()
+    rows_out = stored.count()
+    return {"rows_in": row["rows_in"], "rows_with_invalid_time": row["rows_with_invalid_time"],
+            "rows_out": rows_out, "repeats_removed": row["rows_in"] - rows_out}
 
 
 def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,9 +97,9 @@ def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     invalid times and removed repeats, and writes the table every customer
     feature job reads.
     """
-    cleaned, seen, kept = ingest_observed(read_transactions(spark, base_dir))
-    stored = store(cleaned, "processed_payments")
-    log.info("ingest_transactions %s", ingest_metrics(seen, kept))
+    raw = read_transactions(spark, base_dir)
+    stored = store(clean_payments(raw), "processed_payments")
+    log.info("ingest_transactions %s", ingest_metrics(raw, stored))
     return stored
 
 
