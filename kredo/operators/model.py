@@ -58,18 +58,21 @@ def score(model: PipelineModel, df: DataFrame, key: str = "CustomerId", threshol
 def roc_auc(scored: DataFrame, score_col: str = "score", label: str = "label", ranges: int = 1024) -> DataFrame:
     """One-row ROC-AUC: chance a label-1 row scores above a label-0 row, ties half.
 
-    Counts per distinct score are reduced first; the negatives below each
-    score are a prefix sum computed per score range (range totals are a tiny
-    table) plus a window within each range.
+    Counts per distinct score are reduced first. The negatives below each
+    score are a prefix sum: score ranges cut at approximate quantiles of the
+    distinct scores (so every range holds about the same number of them), a
+    running total over the range totals (a table of ``ranges`` rows), and a
+    window within each range.
     """
     s = F.col(score_col)
     per_score = scored.where(s.isNotNull() & F.col(label).isNotNull()).groupBy(s.alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    lo_hi = per_score.agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(ranges)
-    bucketed = per_score.crossJoin(F.broadcast(lo_hi)).withColumn(
-        "r", F.when(width > 0, F.least(F.floor((F.col("s") - F.col("lo")) / width), F.lit(ranges - 1)))
-        .otherwise(F.lit(0)).cast("int"))
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = per_score.agg(F.percentile_approx("s", F.array(*[F.lit(p) for p in probs]), 10000)).first()[0]
+    bounds = sorted(set(cuts or []))
+    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else None
+    r = F.size(F.filter(arr, lambda b: b < F.col("s"))) if arr is not None else F.lit(0)
+    bucketed = per_score.withColumn("r", r)
     range_totals = bucketed.groupBy("r").agg(F.sum("neg").alias("rneg"))
     before = range_totals.withColumn(
         "neg_before_range",

@@ -154,9 +154,24 @@ def touched_customers(spark: SparkSession, payments: PaymentTable, delta: DataFr
     return delta.select(KEY).unionByName(stored).distinct()
 
 
-def rows_of_customers(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Payments of the given customers (null-safe on the key)."""
-    return payments.join(customers, payments[KEY].eqNullSafe(customers[KEY]), "left_semi")
+# Touched customers up to this many keys are broadcast (about 100 bytes a key).
+BROADCAST_KEYS = 2_000_000
+
+
+def rows_of_customers(payments: DataFrame, customers: DataFrame,
+                      broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Payments of the given customers (null-safe on the key).
+
+    The key set is counted first: a set within the limit is broadcast, so the
+    payments are filtered where they are read and never shuffled by customer
+    (a hot customer would otherwise land whole in one task). A larger set
+    falls back to a shuffled semi-join, which adaptive execution splits when a
+    partition is skewed.
+    """
+    keys = customers.select(KEY).distinct()
+    if keys.count() <= broadcast_limit:
+        keys = F.broadcast(keys)
+    return payments.join(keys, payments[KEY].eqNullSafe(keys[KEY]), "left_semi")
 
 
 def upserted_features(spark: SparkSession, base_dir: str) -> DataFrame:
