@@ -59,7 +59,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     with_text = lines.withColumn("_text", text)
     skipped = (F.col("_text") == F.lit(HEADER)) | (F.col("_text") == F.lit(""))
     fields = split_fields(F.col("_text"))
-    df = with_text.withColumn("_f", F.when(~skipped, fields))
+    # The split fields are used by many expressions below; producing them with
+    # a one-element explode (a Generate) keeps the optimizer from inlining the
+    # split into every use, so each line is split once.
+    df = with_text.select("*", F.explode(F.array(F.when(~skipped, fields))).alias("_f"))
     idx = {c: i for i, c in enumerate(TRANSACTION_COLUMNS)}
 
     def f(c: str) -> Column:
