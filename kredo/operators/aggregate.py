@@ -138,7 +138,7 @@ def customer_recency(payments: DataFrame) -> DataFrame:
 def customer_recency_as_of(payments: DataFrame, snapshot: str = "2025-06-01T00:00:00") -> DataFrame:
     """Last payment before a fixed snapshot and whole days from it to the snapshot.
 
-    A fixed snapshot lets training and scoring share one reference time. The
+    A fixed snapshot lets training and scoring share one point in time. The
     filter on the time is a plain predicate, so it reaches the scan of a
     stored processed table.
     """

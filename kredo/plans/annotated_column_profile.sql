@@ -1 +1 @@
-SELECT p.*, d.definition FROM ref_profile_columns p LEFT JOIN variable_definitions d USING (column_name)
+SELECT p.*, d.definition FROM q_profile_columns p LEFT JOIN variable_definitions d USING (column_name)

@@ -2,7 +2,7 @@ WITH raw AS (
   SELECT a.CustomerId, a.total_amount, a.avg_amount, CAST(a.transaction_count AS DOUBLE) AS transaction_count,
          a.std_amount, CAST(l.trans_hour AS DOUBLE) AS trans_hour, CAST(l.trans_day AS DOUBLE) AS trans_day,
          CAST(l.trans_month AS DOUBLE) AS trans_month, CAST(l.trans_year AS DOUBLE) AS trans_year
-  FROM ref_customer_amount_stats a JOIN ref_latest_transaction_per_customer l USING (CustomerId)
+  FROM q_customer_amount_stats a JOIN q_latest_transaction_per_customer l USING (CustomerId)
 ),
 means AS (
   SELECT coalesce(avg(total_amount), 0) AS m1, coalesce(avg(avg_amount), 0) AS m2,

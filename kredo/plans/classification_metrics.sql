@@ -1,4 +1,4 @@
-WITH f AS (SELECT * FROM ref_labelled_customer_features WHERE Recency IS NOT NULL),
+WITH f AS (SELECT * FROM q_labelled_customer_features WHERE Recency IS NOT NULL),
 s AS (SELECT CAST(Recency AS DOUBLE) / (SELECT max(Recency) FROM f) AS score, is_high_risk AS y FROM f),
 c AS (SELECT count(*) AS n,
              count(*) FILTER (WHERE score >= 0.5 AND y = 1) AS tp, count(*) FILTER (WHERE score >= 0.5 AND y = 0) AS fp,

@@ -1,2 +1,2 @@
--- payments from: ref_merge_incoming_transactions
-SELECT * FROM ref_rfm_customer_features
+-- payments from: q_merge_incoming_transactions
+SELECT * FROM q_rfm_customer_features

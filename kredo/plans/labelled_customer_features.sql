@@ -1,2 +1,2 @@
 SELECT f.*, l.is_high_risk
-FROM ref_rfm_customer_features f JOIN ref_load_risk_labels l USING (CustomerId)
+FROM q_rfm_customer_features f JOIN q_load_risk_labels l USING (CustomerId)

@@ -1,4 +1,4 @@
-WITH f AS (SELECT * FROM ref_rfm_customer_features),
+WITH f AS (SELECT * FROM q_rfm_customer_features),
 long AS (SELECT CustomerId, 'ProviderId' AS col, ProviderId AS v FROM f
   UNION ALL SELECT CustomerId, 'ProductCategory' AS col, ProductCategory AS v FROM f
   UNION ALL SELECT CustomerId, 'ChannelId' AS col, ChannelId AS v FROM f

@@ -1,4 +1,4 @@
 SELECT column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
        quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
        max(x) AS max
-FROM ref_numeric_long GROUP BY column_name
+FROM q_numeric_long GROUP BY column_name

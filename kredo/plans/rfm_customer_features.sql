@@ -1,5 +1,5 @@
 SELECT b.*, r.Recency, m.ProviderId, m.ProductCategory, m.ChannelId, m.PricingStrategy,
        m.CurrencyCode, m.CountryCode
-FROM ref_customer_behaviour_stats b
-JOIN ref_customer_recency r USING (CustomerId)
-JOIN ref_customer_modes m USING (CustomerId)
+FROM q_customer_behaviour_stats b
+JOIN q_customer_recency r USING (CustomerId)
+JOIN q_customer_modes m USING (CustomerId)

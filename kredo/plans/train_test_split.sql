@@ -1,4 +1,4 @@
 SELECT CustomerId,
        CASE WHEN CAST(('0x' || substr(md5('42:' || CustomerId), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.2
             THEN 'test' ELSE 'train' END AS split
-FROM ref_labelled_customer_features
+FROM q_labelled_customer_features

@@ -1,4 +1,4 @@
-"""Reference SQL that states what a query returns, for tests.
+"""Expected SQL that states what a query returns, for tests.
 
 Some queries ship with a SQL text beside their code (``<query>.sql``) that
 computes the same result in plain SQL over the stored tables registered as
@@ -9,9 +9,9 @@ Relations a text may use besides the stored tables:
 
 * ``payments`` / ``incoming_payments``: the cleaned payments of the two
   deliveries (``cleaned_payments.sql``);
-* ``ref_<query>``: the result of another query's reference SQL.
+* ``q_<query>``: the result of another query's expected SQL.
 
-A first line ``-- payments from: ref_<query>`` makes ``payments`` (for the
+A first line ``-- payments from: q_<query>`` makes ``payments`` (for the
 text and every text it refers to) the result of that query instead.
 """
 
@@ -21,7 +21,7 @@ import re
 from importlib import resources
 
 _PACKAGES = ["kredo.sources", "kredo.plans", "kredo.operators", "kredo.streaming"]
-_DIRECTIVE = re.compile(r"^\s*--\s*payments from:\s*(ref_[a-z_]+)\s*$", re.M)
+_DIRECTIVE = re.compile(r"^\s*--\s*payments from:\s*(q_[a-z_]+)\s*$", re.M)
 
 
 def _read(name: str) -> str | None:
@@ -40,8 +40,8 @@ def _uses(body: str, rel: str) -> bool:
     return re.search(r"\b" + rel + r"\b", body) is not None
 
 
-def reference_sql(name: str, payments_source: str | None = None) -> str | None:
-    """The reference SQL of a query, with every relation it uses defined."""
+def expected_sql(name: str, payments_source: str | None = None) -> str | None:
+    """The expected SQL of a query, with every relation it uses defined."""
     text = _read(name)
     if text is None:
         return None
@@ -52,17 +52,17 @@ def reference_sql(name: str, payments_source: str | None = None) -> str | None:
     body = body.rstrip().rstrip(";")
     ctes = []
     if _uses(body, "payments") and payments_source is not None:
-        src = reference_sql(payments_source[len("ref_"):])
+        src = expected_sql(payments_source[len("q_"):])
         ctes.append(f"payments AS ({src})")
     elif _uses(body, "payments"):
         ctes.append(f"payments AS ({_cleaned('transactions')})")
     if _uses(body, "incoming_payments"):
         ctes.append(f"incoming_payments AS ({_cleaned('transactions_incoming')})")
-    for other in sorted(set(re.findall(r"\bref_([a-z_]+)\b", body))):
-        sub = reference_sql(other, payments_source)
+    for other in sorted(set(re.findall(r"\bq_([a-z_]+)\b", body))):
+        sub = expected_sql(other, payments_source)
         if sub is None:
-            raise KeyError(f"no reference SQL for {other}")
-        ctes.append(f"ref_{other} AS ({sub})")
+            raise KeyError(f"no expected SQL for {other}")
+        ctes.append(f"q_{other} AS ({sub})")
     if not ctes:
         return body
     if body[:4].upper() == "WITH":
@@ -70,11 +70,11 @@ def reference_sql(name: str, payments_source: str | None = None) -> str | None:
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
-def reference_queries(names: list[str]) -> dict[str, str]:
-    """Reference SQL of each named query that has one."""
+def expected_queries(names: list[str]) -> dict[str, str]:
+    """Expected SQL of each named query that has one."""
     out = {}
     for n in names:
-        s = reference_sql(n)
+        s = expected_sql(n)
         if s is not None:
             out[n] = s
     return out

@@ -1,4 +1,4 @@
-"""Run a reference SQL text with DuckDB over a data folder and compare results."""
+"""Run a expected SQL text with DuckDB over a data folder and compare results."""
 
 from __future__ import annotations
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 
-from binning_reference import brute_bins
-from csv_reference import COLUMNS, classify
+from binning_rules import brute_bins
+from csv_rules import COLUMNS, classify
 from kredo.operators.binning import fit_monotonic_bins
 from kredo.plans.features import RFM_NUMERIC
 from kredo.plans.preprocess import labelled
