@@ -103,6 +103,17 @@ def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored
 
 
+def read_processed(spark: SparkSession, path: str) -> DataFrame:
+    """A processed payments table written by ``ingest_transactions``.
+
+    Jobs that run after the ingest should start here rather than from the raw
+    deliveries: the rows are already one per payment, so a feature job reads
+    only the columns it aggregates (Parquet column pruning and predicate
+    pushdown apply) and skips the de-duplication shuffle.
+    """
+    return spark.read.parquet(path)
+
+
 def deduplicate_rows(raw: DataFrame) -> DataFrame:
     """Drop exact repeats, comparing whole rows (null equals null, NaN equals NaN)."""
     return raw.dropDuplicates()
