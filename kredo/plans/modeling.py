@@ -82,7 +82,7 @@ def _train(spark: SparkSession, base_dir: str, kind: str, record: bool = True):
     if record:
         run = new_run_id()
         model.save(table_path(spark, "models", kind, f"run={run}", "model"))
-        pre.save(spark, f"models/{kind}/preprocessing")
+        pre.save(spark, f"models/{kind}/run={run}/preprocessing")
         metrics = mdl.classification_metrics(scored.join(test.select(KEY, LABEL), KEY), label=LABEL)
         (metrics.select(F.lit(kind).alias("model"), *mdl.METRIC_COLUMNS,
                         F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("run_time"),
@@ -130,7 +130,7 @@ def compare_models(spark: SparkSession, base_dir: str):
         met = mdl.classification_metrics(scored, label=LABEL).select(F.lit(kind).alias("model"), *mdl.METRIC_COLUMNS)
         rows = met if rows is None else rows.unionByName(met)
         m.save(table_path(spark, "models", kind, f"run={run}", "model"))
-    pre.save(spark, f"models/preprocessing_run={run}")
+        pre.save(spark, f"models/{kind}/run={run}/preprocessing")
     from pyspark.sql import Window
 
     ranked = materialize(rows.withColumn(
