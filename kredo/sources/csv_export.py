@@ -35,7 +35,7 @@ DECIMAL_FIELDS = ["Amount", "Value"]
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return, and a byte-order mark on line 1."""
     no_cr = F.regexp_replace(line, "\r$", "")
-    return F.when(line_no == 1, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
+    return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
 def split_fields(text: Column) -> Column:
