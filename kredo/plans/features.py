@@ -30,6 +30,14 @@ RFM_NUMERIC = [
 ]
 RFM_CATEGORICAL = list(agg.MODE_COLUMNS)
 RFM_COLUMNS = [KEY] + RFM_NUMERIC + RFM_CATEGORICAL
+# Stored columns each family of jobs reads (the scan is pruned to these).
+NEED_TIME = [KEY, TIME]
+NEED_AMOUNT = [KEY, "Amount"]
+NEED_VALUE_TIME = [KEY, TIME, "Value"]
+NEED_RFM = [KEY, TIME, "Value", *agg.MODE_COLUMNS]
+NEED_BASIC = [KEY, TIME, "Amount"]
+NEED_STORE = NEED_RFM + ["Amount"]
+
 BASIC_NUMERIC = [
     "total_amount", "avg_amount", "transaction_count", "std_amount",
     "trans_hour", "trans_day", "trans_month", "trans_year",
@@ -89,13 +97,13 @@ def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 def calendar_parts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hour, day of month, month and year of each payment's time."""
-    p = load_payments(spark, base_dir)
+    p = load_payments(spark, base_dir, needed=NEED_TIME)
     return p.select("TransactionId", *calendar_parts(TIME, "trans_"))
 
 
 def hour_weekday_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hour and weekday (Monday 0) of each payment's time."""
-    p = agg.with_time_features(load_payments(spark, base_dir))
+    p = agg.with_time_features(load_payments(spark, base_dir, needed=NEED_TIME))
     return p.select("TransactionId", "TransactionHour", "TransactionDay")
 
 
@@ -125,58 +133,58 @@ def ledger_customer_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_amount_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: sum, mean, count and sample std of signed amounts."""
-    return agg.customer_amount_stats(load_payments(spark, base_dir))
+    return agg.customer_amount_stats(load_payments(spark, base_dir, needed=NEED_AMOUNT))
 
 
 def customer_behaviour_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: value, hour and weekday statistics, and payment count."""
-    return agg.customer_behaviour_stats(load_payments(spark, base_dir))
+    return agg.customer_behaviour_stats(load_payments(spark, base_dir, needed=NEED_VALUE_TIME))
 
 
 def customer_modes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: most frequent provider, category, channel, pricing, currency, country."""
-    return agg.customer_modes(load_payments(spark, base_dir))
+    return agg.customer_modes(load_payments(spark, base_dir, needed=NEED_RFM))
 
 
 def customer_recency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: whole days from the last payment to the day after the latest one."""
-    return agg.customer_recency(load_payments(spark, base_dir))
+    return agg.customer_recency(load_payments(spark, base_dir, needed=NEED_TIME))
 
 
 def customer_recency_as_of(spark: SparkSession, base_dir: str,
                            snapshot: str = "2025-06-01T00:00:00") -> DataFrame:
     """Per customer: last payment before a fixed snapshot and days from it."""
-    return agg.customer_recency_as_of(load_payments(spark, base_dir), snapshot)
+    return agg.customer_recency_as_of(load_payments(spark, base_dir, needed=NEED_TIME), snapshot)
 
 
 def latest_transaction_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: the latest payment and the calendar parts of its time."""
-    return agg.latest_transaction_per_customer(load_payments(spark, base_dir))
+    return agg.latest_transaction_per_customer(load_payments(spark, base_dir, needed=NEED_TIME))
 
 
 def rfm_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: recency, frequency and monetary value."""
-    return agg.rfm_metrics(load_payments(spark, base_dir))
+    return agg.rfm_metrics(load_payments(spark, base_dir, needed=NEED_VALUE_TIME))
 
 
 def rfm_customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main feature job: cleaned payments to one stored row per customer."""
-    return store(rfm_features(load_payments(spark, base_dir)), "rfm_customer_features")
+    return store(rfm_features(load_payments(spark, base_dir, needed=NEED_RFM)), "rfm_customer_features")
 
 
 def basic_customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The basic feature job: amount statistics and latest calendar parts, gaps filled."""
-    return store(basic_features(load_payments(spark, base_dir)), "basic_customer_features")
+    return store(basic_features(load_payments(spark, base_dir, needed=NEED_BASIC)), "basic_customer_features")
 
 
 def customer_feature_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Basic and RFM features joined per customer, stored for analysts and models."""
-    return store(feature_store(load_payments(spark, base_dir)), "customer_feature_store")
+    return store(feature_store(load_payments(spark, base_dir, needed=NEED_STORE)), "customer_feature_store")
 
 
 def labelled_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """RFM features of customers with a resolved label, label last (not stored)."""
-    return attach_labels(rfm_features(load_payments(spark, base_dir)),
+    return attach_labels(rfm_features(load_payments(spark, base_dir, needed=NEED_RFM)),
                          load_risk_labels(spark, base_dir))
 
 

@@ -10,6 +10,6 @@ SELECT TransactionId, BatchId, AccountId, SubscriptionId, CustomerId, CurrencyCo
 FROM both_raw
 QUALIFY row_number() OVER (PARTITION BY TransactionId
                            ORDER BY TRY_CAST(substr(BatchId, 9) AS HUGEINT) NULLS LAST, BatchId,
-                                    AccountId, SubscriptionId, CustomerId, CurrencyCode, CountryCode, ProviderId,
-                                    ProductId, ProductCategory, ChannelId, Amount, Value, TransactionStartTime,
-                                    PricingStrategy, FraudResult) = 1
+                                    CustomerId, TransactionStartTime, Value, Amount, ProviderId, ProductCategory,
+                                    ChannelId, PricingStrategy, CurrencyCode, CountryCode, ProductId, FraudResult,
+                                    AccountId, SubscriptionId) = 1

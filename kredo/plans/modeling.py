@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kredo.operators import hypothesis, model as mdl, segment
 from kredo.operators.aggregate import rfm_metrics as rfm_metrics_of
-from kredo.plans.features import KEY, RFM_CATEGORICAL, RFM_NUMERIC, rfm_features
+from kredo.plans.features import KEY, NEED_RFM, NEED_VALUE_TIME, RFM_CATEGORICAL, RFM_NUMERIC, rfm_features
 from kredo.plans.preprocess import LABEL, WoePreprocessor, labelled, validated
 from kredo.session import materialize, new_run_id, table_path
 from kredo.sources.sinks import store
@@ -35,7 +35,7 @@ def segments_of(payments: DataFrame) -> tuple[DataFrame, list]:
 
 def rfm_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three customer segments by standardised recency, frequency and monetary value."""
-    seg, centres = segments_of(load_payments(spark, base_dir))
+    seg, centres = segments_of(load_payments(spark, base_dir, needed=NEED_VALUE_TIME))
     store(spark.createDataFrame([(i, *c) for i, c in enumerate(centres)],
                                 "segment int, z_recency double, z_frequency double, z_monetary double"),
           "fitted/rfm_segment_centres")
@@ -44,13 +44,13 @@ def rfm_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def high_risk_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Proxy high-risk label: 1 for the least engaged segment."""
-    seg, _ = segments_of(load_payments(spark, base_dir))
+    seg, _ = segments_of(load_payments(spark, base_dir, needed=NEED_VALUE_TIME))
     return store(segment.label_least_engaged(seg), "proxy_risk_labels")
 
 
 def proxy_labelled_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """RFM customer features with the proxy label, stored with the segment centres."""
-    payments = materialize(load_payments(spark, base_dir))
+    payments = materialize(load_payments(spark, base_dir, needed=NEED_RFM))
     seg, centres = segments_of(payments)
     store(spark.createDataFrame([(i, *c) for i, c in enumerate(centres)],
                                 "segment int, z_recency double, z_frequency double, z_monetary double"),

@@ -42,9 +42,10 @@ def daily_category_activity(payments: DataFrame) -> DataFrame:
 
 def shared_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts booked by more than one customer, with customer and payment counts."""
-    return shared_accounts(load_payments(spark, base_dir))
+    return shared_accounts(load_payments(spark, base_dir, needed=["AccountId", "CustomerId"]))
 
 
 def daily_category_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily payment count, value and confirmed fraud per product category."""
-    return daily_category_activity(load_payments(spark, base_dir))
+    return daily_category_activity(load_payments(
+        spark, base_dir, needed=["TransactionStartTime", "ProductCategory", "Value", "FraudResult"]))

@@ -14,7 +14,7 @@ from kredo.operators import encode, impute
 from kredo.operators.binning import BinningModel, fit_monotonic_bins
 from kredo.operators.woe import (WOE_COLUMNS, WoeModel, category_long, information_value,
                                  label_counts, woe_fit_table, woe_from_counts)
-from kredo.plans.features import (KEY, RFM_CATEGORICAL, RFM_NUMERIC, labelled_features,
+from kredo.plans.features import (KEY, NEED_RFM, RFM_CATEGORICAL, RFM_NUMERIC, labelled_features,
                                   rfm_features)
 from kredo.session import materialize
 from kredo.sources.sinks import store
@@ -78,7 +78,7 @@ def validated(df: DataFrame, label: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialize(rfm_features(load_payments(spark, base_dir)))
+    return materialize(rfm_features(load_payments(spark, base_dir, needed=NEED_RFM)))
 
 
 def labelled(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def impute_median_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impute_most_frequent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment categories with nulls filled by each column's most frequent value."""
-    p = load_payments(spark, base_dir).select("TransactionId", *PAYMENT_CATEGORIES)
+    p = load_payments(spark, base_dir, needed=PAYMENT_CATEGORIES).select("TransactionId", *PAYMENT_CATEGORIES)
     p = materialize(p)
     fitted = impute.MostFrequentImputer(PAYMENT_CATEGORIES).fit(p)
     return impute.apply_text_fill(p, fitted)
@@ -113,7 +113,7 @@ def impute_most_frequent(spark: SparkSession, base_dir: str) -> DataFrame:
 def impute_constant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment categories with null as the category 'MISSING'."""
     cols = PAYMENT_CATEGORIES + ["PricingStrategy", "CountryCode"]
-    p = load_payments(spark, base_dir).select("TransactionId", *cols)
+    p = load_payments(spark, base_dir, needed=cols).select("TransactionId", *cols)
     return impute.fill_constant(p, cols)
 
 
@@ -148,7 +148,7 @@ def woe_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def woe_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     """All customers with each category replaced by its fitted WoE."""
     model, _ = WoeModel.fit(validated(labelled(spark, base_dir), LABEL), RFM_CATEGORICAL, LABEL)
-    f = rfm_features(load_payments(spark, base_dir))
+    f = rfm_features(load_payments(spark, base_dir, needed=NEED_RFM))
     return f.select(KEY, *RFM_NUMERIC, *[model.expr(c).alias(c + "_WOE") for c in RFM_CATEGORICAL])
 
 
@@ -163,7 +163,8 @@ FRAUD_CATEGORIES = ["ProviderId", "ProductCategory", "ChannelId", "PricingStrate
 
 def fraud_woe_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """WoE of payment categories against confirmed fraud (positive = safer)."""
-    p = load_payments(spark, base_dir).where(F.col("FraudResult").isNotNull())
+    p = load_payments(spark, base_dir, needed=FRAUD_CATEGORIES + ["FraudResult"]).where(
+        F.col("FraudResult").isNotNull())
     return woe_fit_table(p, FRAUD_CATEGORIES, "FraudResult").select(*WOE_COLUMNS)
 
 

@@ -32,8 +32,28 @@ def transaction_number(c: str = "TransactionId"):
     return id_number(c, "TransactionId_")
 
 
+# Rows of one payment and batch number that still differ are ranked by these
+# columns, in this order (ascending, nulls last). The columns most jobs read
+# come first, so a job that reads only a prefix of the list (plus the key and
+# the batch) picks the same rows as a job that reads them all, and its scan
+# and shuffle carry only that prefix.
+TIE_ORDER = [
+    "CustomerId", "TransactionStartTime", "Value", "Amount",
+    "ProviderId", "ProductCategory", "ChannelId", "PricingStrategy", "CurrencyCode", "CountryCode",
+    "ProductId", "FraudResult", "AccountId", "SubscriptionId",
+]
+
+
+def columns_for(needed: list[str]) -> list[str]:
+    """Stored columns a job must read to use ``needed``: key, batch and a TIE_ORDER prefix."""
+    last = max([TIE_ORDER.index(c) for c in needed if c in TIE_ORDER], default=-1)
+    keep = set(TIE_ORDER[: last + 1]) | set(needed) | {"TransactionId", "BatchId"}
+    return [c for c in TRANSACTION_COLUMNS if c in keep]
+
+
 def parse_payment_columns(rows: DataFrame) -> DataFrame:
     """Row-wise cleaning: parsed time, NaN amounts as null; columns in table order."""
+    present = [c for c in TRANSACTION_COLUMNS if c in rows.columns]
     return rows.select(
         *[
             parse_utc_text(c).alias(c)
@@ -41,7 +61,7 @@ def parse_payment_columns(rows: DataFrame) -> DataFrame:
             else nan_to_null(c).alias(c)
             if c in ("Amount", "Value")
             else F.col(c)
-            for c in TRANSACTION_COLUMNS
+            for c in present
         ]
     )
 
@@ -51,14 +71,15 @@ def first_delivery(rows: DataFrame, tie_breaks: list[str] | None = None) -> Data
 
     The choice is a ``row_number() == 1`` filter over a window partitioned by
     the payment key, which Spark plans with a map-side group limit before the
-    shuffle, so each key moves at most once per input partition. Keys are
-    near-unique, so the shuffle is not skewed by hot customers.
+    shuffle, so each key moves at most once per input partition (however many
+    copies of a payment arrive). Keys are near-unique, so the shuffle is not
+    skewed by hot customers.
     """
-    # Rows of one payment and batch that still differ are ordered by all
-    # columns, so that the choice is the same on every run.
-    rest = [c for c in rows.columns if c not in ("TransactionId", "BatchId")] if tie_breaks is None else tie_breaks
+    if tie_breaks is None:
+        tie_breaks = [c for c in TIE_ORDER if c in rows.columns]
+        tie_breaks += [c for c in rows.columns if c not in tie_breaks and c not in ("TransactionId", "BatchId")]
     order = [batch_number().asc_nulls_last(), F.col("BatchId")]
-    order += [F.col(c).asc_nulls_last() for c in rest]
+    order += [F.col(c).asc_nulls_last() for c in tie_breaks]
     w = Window.partitionBy("TransactionId").orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
@@ -68,9 +89,18 @@ def clean_payments(raw: DataFrame) -> DataFrame:
     return parse_payment_columns(first_delivery(raw))
 
 
-def load_payments(spark: SparkSession, base_dir: str, name: str = "transactions") -> DataFrame:
-    """Read a payments table and clean it (no write)."""
-    return clean_payments(read_transactions(spark, base_dir, name))
+def load_payments(spark: SparkSession, base_dir: str, name: str = "transactions",
+                  needed: list[str] | None = None) -> DataFrame:
+    """Read a payments table and clean it (no write).
+
+    With ``needed``, only the columns the job uses (and the tie-break prefix
+    they require) are read, so Parquet column pruning applies to the scan and
+    the de-duplication shuffle carries no unused column.
+    """
+    raw = read_transactions(spark, base_dir, name)
+    if needed is not None:
+        raw = raw.select(*columns_for(needed))
+    return clean_payments(raw)
 
 
 def ingest_metrics(raw: DataFrame, stored: DataFrame) -> dict:
