@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kredo.functions.time import calendar_parts, whole_days
+from kredo.functions.time import calendar_parts
 from kredo.operators import aggregate as agg
 from kredo.operators.impute import MeanImputer, apply_fill
 from kredo.sources.labels import load_risk_labels

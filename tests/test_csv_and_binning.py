@@ -75,7 +75,6 @@ def test_binning_matches_brute_force(spark, odd):
         for u, v in zip(a[2:4], b[2:4]):
             assert (u is None and v is None) or math.isclose(u, v, rel_tol=1e-12), (a, b)
     # the fitted bin numbers, applied to the fit rows, reproduce the counts
-    from pyspark.sql import functions as F
 
     for feat in RFM_NUMERIC:
         counts = {r["b"]: r["n"] for r in f.groupBy(model.bin_expr(feat).alias("b")).count().withColumnRenamed("count", "n").collect()}

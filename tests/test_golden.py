@@ -7,7 +7,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from kredo.functions.quantiles import exact_quantiles
 from kredo.operators import aggregate as agg, encode, impute, model as mdl, profile as prof
