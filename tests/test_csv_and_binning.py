@@ -79,3 +79,25 @@ def test_binning_matches_brute_force(spark, odd):
     for feat in RFM_NUMERIC:
         counts = {r["b"]: r["n"] for r in f.groupBy(model.bin_expr(feat).alias("b")).count().withColumnRenamed("count", "n").collect()}
         assert counts == {r[1]: r[4] for r in got if r[0] == feat}
+
+
+def test_export_ingest_keeps_first_delivery(spark, odd):
+    """Valid lines, then one row per payment: smallest batch number, file name, line."""
+    import re
+
+    lines = read_export_lines(spark, odd).collect()
+    best = {}
+    for r in lines:
+        status, _, typed = classify(r["line_no"], r["line"])
+        if status != "valid":
+            continue
+        m = re.fullmatch(r"BatchId_([0-9]+)", typed["BatchId"] or "")
+        key = (int(m.group(1)) if m else float("inf"), typed["BatchId"] or "", r["file_name"], r["line_no"])
+        cur = best.get(typed["TransactionId"])
+        if cur is None or key < cur[0]:
+            best[typed["TransactionId"]] = (key, typed)
+    got = {r["TransactionId"]: r for r in cx.ingest_export_files(spark, odd).collect()}
+    assert set(got) == set(best)
+    for tid, (_, typed) in best.items():
+        assert got[tid]["BatchId"] == typed["BatchId"]
+        assert got[tid]["CustomerId"] == typed["CustomerId"]
