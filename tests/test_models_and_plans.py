@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,10 @@ def test_flagship_plan_aggregates_customers_once(spark, sf01):
     final = plan.split("\n+- == Initial Plan ==")[0]
     assert final.count("Exchange hashpartitioning(CustomerId") == 1
     assert "ReusedExchange" in final
+
+
+def test_recency_scan_reads_only_needed_columns(spark, sf01):
+    """Key, batch, customer and time: the scan is pruned to the tie-break prefix."""
+    plan = _plan(features.customer_recency(spark, sf01))
+    schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
+    assert schemas == {"struct<TransactionId:string,BatchId:string,CustomerId:string,TransactionStartTime:string>"}
