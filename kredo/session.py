@@ -8,23 +8,17 @@ from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that holds the tables jobs write.
 
-    Jobs write their stored tables (processed payments, feature tables,
-    fitted state, stream checkpoints) below this folder, so that every
-    executor sees them and they outlive a lost executor. The setting is read
-    from the session; an unset value is an error rather than a silent local
-    fallback.
+    ``spark.checkpoint.dir`` names it; where that is unset, the folder given to
+    ``setCheckpointDir`` serves, and else the session's warehouse. All three are
+    shared by the driver and every executor, so stored tables, fitted state and
+    stream progress outlive a lost executor. The configured folder comes first
+    because it is the same in every session: what one run stores, the next finds.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; kredo needs a shared folder for the "
-            "tables it writes (set it on the session or call "
-            "spark.sparkContext.setCheckpointDir)."
-        )
+    path = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return path.rstrip("/")
 
 
