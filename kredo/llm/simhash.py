@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kredo.llm.components import connected_components
+from kredo.llm.grouped import whole_groups
 from kredo.sources.sinks import store
 from kredo.sources.tables import read_table
 
@@ -91,43 +92,21 @@ def link_tree(points: np.ndarray, radius: int) -> np.ndarray:
     return first
 
 
-def _link_shards(radius: int):
-    """Link the rows ``(shard..., fingerprint)``, which arrive sorted by shard."""
-    def close(keys: list[np.ndarray], points: np.ndarray) -> pa.RecordBatch:
-        new = np.zeros(len(points), bool)
-        for key in keys:
-            new[1:] |= key[1:] != key[:-1]
-        starts = np.concatenate(([0], np.flatnonzero(new)))
-        sizes = np.diff(np.append(starts, len(points)))
-        high, low = [], []
-        for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
-            shard = points[start:start + size]
-            first = link_tree(shard, radius)
-            linked = first != np.arange(size)
-            high.append(shard[linked])
-            low.append(shard[first[linked]])
-        none = np.empty(0, np.uint64)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([none, *part]).view(np.int64)) for part in (high, low)],
-            ["one", "other"])
+SHARD = ["blocks", "bits", "part", "with_part"]
+
 
+def _link_shards(radius: int):
+    """Link the fingerprints of each shard, whose rows arrive side by side."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            if held is not None:
-                columns = [np.concatenate(pair) for pair in zip(held, columns)]
-            if not len(columns[0]):
-                continue
-            last = np.ones(len(columns[0]), bool)
-            for key in columns[:-1]:
-                last &= key == key[-1]
-            cut = int(np.argmax(last))
-            held = [column[cut:] for column in columns]
-            if cut:
-                yield close([c[:cut] for c in columns[:-1]], columns[-1][:cut].view(np.uint64))
-        if held is not None:
-            yield close(held[:-1], held[-1].view(np.uint64))
+        for table, starts in whole_groups(batches, SHARD):
+            points = table.column("fingerprint").to_numpy().view(np.uint64)
+            first = np.arange(len(points))
+            for group in np.flatnonzero(np.diff(starts) > 1).tolist():
+                start, end = starts[group], starts[group + 1]
+                first[start:end] = start + link_tree(points[start:end], radius)
+            linked = np.flatnonzero(first != np.arange(len(points)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(points[at].view(np.int64)) for at in (linked, first[linked])], ["one", "other"])
 
     return run
 
@@ -153,8 +132,7 @@ def similar_fingerprints(distinct: DataFrame, radius: int, tree_size: int = TREE
     alone = F.array(F.struct(F.lit(0).cast("long").alias("part"), F.lit(0).cast("long").alias("with_part")))
     spread = shards.join(crowded, ["blocks", "bits"], "left").select(
         "blocks", "bits", F.explode(F.when(F.col("parts").isNull(), alone).otherwise(pairs)).alias("cell"), point)
-    keys = ["blocks", "bits", "part", "with_part"]
-    cells = spread.select("blocks", "bits", "cell.*", point).repartition(*keys).sortWithinPartitions(*keys)
+    cells = spread.select("blocks", "bits", "cell.*", point).repartition(*SHARD).sortWithinPartitions(*SHARD)
     return cells.mapInArrow(_link_shards(radius), "one long, other long")
 
 
