@@ -157,6 +157,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of ``docs`` that stand for their group of near-duplicates: those with the smallest ``doc_id``.
+
+    Rows with equal ids count as repeats of one document, of which one row stays.
+    """
+    groups = near_duplicates(docs, shingle_words=shingle_words, radius=radius)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every stored document."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
