@@ -134,8 +134,7 @@ def _fit_weights(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Learn from labelled texts: every fifth sets the weights, the others the language models.
 
-    Without texts of both classes nothing can be told, and every score is 0.5 or, with
-    ordinary texts alone, 0.
+    Without texts of both classes to learn from, no text is called toxic.
     """
     labels = np.array(toxic, dtype=np.int64)
     aside = np.zeros(len(labels), bool)
@@ -145,7 +144,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
              for value in (1, 0)]
     if not all(parts):
         nothing = np.zeros(1 << BITS, np.float32)
-        return ToxicityModel(nothing, nothing, np.array([-30.0 if parts[1] else 0.0] + [0.0] * EVIDENCE))
+        return ToxicityModel(nothing, nothing, np.array([-30.0] + [0.0] * EVIDENCE))
     model = ToxicityModel(*language_models(*parts), np.zeros(1 + EVIDENCE))
     evidence = np.array([model.evidence(text) for text, late in zip(texts, aside) if late])
     model.weights = _fit_weights(evidence, labels[aside])
