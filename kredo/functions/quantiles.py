@@ -15,8 +15,7 @@ one task, which does not survive a billion-row column. Instead:
    window per interval, over that interval's few values, finds the values at
    the ranks around ``q (n - 1)``, which are interpolated linearly.
 
-The accuracy grows with the column size so each interval stays small.
-Only a few numbers per target reach the driver.
+Should a bracket miss its rank, the column is searched again in wider ones. Only a few numbers per target reach the driver.
 """
 
 from __future__ import annotations
@@ -26,13 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_ACCURACY = 10000
-MAX_ACCURACY = 1000000
-
-
-def accuracy_for(n: int) -> int:
-    """Sketch accuracy that keeps an interval near a few thousand values."""
-    return int(min(MAX_ACCURACY, max(MIN_ACCURACY, n // 2000)))
+ACCURACY = 10000
 
 
 def segment_of(x: Column, bounds: list[float]) -> Column:
@@ -51,6 +44,7 @@ def exact_quantiles(
     df: DataFrame,
     columns: list[str],
     probs: list[float],
+    slack: float = 1.0,
 ) -> dict[tuple[str, float], float | None]:
     """Exact, linearly interpolated quantiles of the non-null values of each column.
 
@@ -74,8 +68,7 @@ def exact_quantiles(
     aggs = []
     for i, c in enumerate(live):
         n = counts[c]
-        acc = accuracy_for(n)
-        margin = 2.0 / acc + 1.0 / n
+        margin = slack * (2.0 / ACCURACY + 1.0 / n)
         tg = []
         for q in uprobs:
             pos = q * (n - 1)
@@ -83,7 +76,7 @@ def exact_quantiles(
             tg.append((q, pos, k0, k1, max(0.0, k0 / n - margin), min(1.0, (k1 + 1) / n + margin)))
         plan[c] = tg
         bp = [p for t in tg for p in (t[4], t[5])]
-        aggs.append(F.percentile_approx(xs[c], F.array(*[F.lit(p) for p in bp]), acc).alias(f"a{i}"))
+        aggs.append(F.percentile_approx(xs[c], F.array(*[F.lit(p) for p in bp]), ACCURACY).alias(f"a{i}"))
     approx = df.agg(*aggs).first()
 
     # Merge brackets into disjoint intervals per column.
@@ -159,11 +152,7 @@ def exact_quantiles(
             continue
         v0, v1 = float(r["v0"]), float(r["v1"])
         result[(c, q)] = v0 + (pos - k0) * (v1 - v0)
-    if missed:  # a bracket missed its rank: exact aggregate for that column only
-        cols = sorted(missed)
-        row = df.agg(*[F.percentile(xs[c], F.array(*[F.lit(q) for q in uprobs])).alias(f"p{i}")
-                       for i, c in enumerate(cols)]).first()
-        for i, c in enumerate(cols):
-            for j, q in enumerate(uprobs):
-                result[(c, q)] = float(row[f"p{i}"][j])
+    if missed:  # a bracket missed its rank: look again in a wider one
+        again = exact_quantiles(df, sorted(missed), uprobs, 8 * slack)
+        result.update(again)
     return result

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kredo.functions.columns import col
 
 # Exact form of a stored payment time: YYYY-MM-DDTHH:MM:SSZ.
-UTC_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+UTC_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def parse_utc_text(c: str | Column) -> Column:

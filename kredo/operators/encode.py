@@ -1,73 +1,53 @@
-"""One-hot indicators in long form, with a fitted, size-checked vocabulary.
+"""One-hot indicators in long form, with a fitted vocabulary of any size.
 
-The vocabulary is fitted state: the distinct values of each column,
-collected once (with a hard cap so a free-text column cannot flood the
-driver). Applying it is a projection: each row explodes into one
-``(feature, value)`` pair per indicator, which is exactly the output.
+The vocabulary is a stored table with a row for each category of each column. Applying
+it joins every row's own categories to the vocabulary of their column, which gives one
+``(feature, value)`` pair per indicator: exactly the output. A small vocabulary is
+broadcast by its stored size and a large one is shuffled; neither reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 10000
+from kredo.sources.sinks import store
 
 
-class VocabularyTooLarge(ValueError):
-    pass
+def categories_long(df: DataFrame, columns: list[str], *keep: str) -> DataFrame:
+    """``(keep..., column_name, value)``: each column's value as text, one row per column."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in columns])
+    return df.select(*keep, F.explode(pairs).alias("s")).select(*keep, "s.*")
 
 
-def fit_vocabulary(df: DataFrame, columns: list[str], max_categories: int = MAX_CATEGORIES
-                   ) -> dict[str, list[str | None]]:
-    """Distinct text values per column (null included), sorted by code point, null last."""
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                            for c in columns])).alias("s")
-    ).select("s.*").distinct()
-    cap = max_categories * len(columns)
-    rows = long.limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise VocabularyTooLarge(f"more than {max_categories} categories per column on average in {columns}")
-    vocab: dict[str, list[str | None]] = {c: [] for c in columns}
-    for r in rows:
-        vocab[r["column_name"]].append(r["value"])
-    for c, vals in vocab.items():
-        if len(vals) > max_categories:
-            raise VocabularyTooLarge(f"column {c} has {len(vals)} categories (cap {max_categories})")
-        vals.sort(key=lambda v: (v is None, v or ""))
-    return vocab
+def fit_vocabulary(df: DataFrame, columns: list[str], name: str = "fitted/vocabulary") -> DataFrame:
+    """Store and return the distinct ``(column_name, value)`` pairs, null values included."""
+    return store(categories_long(df, columns).distinct(), name)
 
 
-def indicator_name(column: str, value: str | None) -> str:
-    return f"{column}_{'nan' if value is None else value}"
+def without_first(vocabulary: DataFrame) -> DataFrame:
+    """Drop each column's first category by code point; null comes last."""
+    first = vocabulary.groupBy("column_name").agg(F.min("value").alias("first"))
+    return vocabulary.join(first, "column_name").where(~F.col("value").eqNullSafe(F.col("first"))).drop("first")
 
 
-def _indicator(column: str, value: str | None) -> Column:
-    x = F.col(column).cast("string")
-    hit = x.isNull() if value is None else (x == F.lit(value))
-    return F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))
-
-
-def indicators_long(df: DataFrame, key: str, vocab: dict[str, list[str | None]]) -> DataFrame:
-    """One ``(key, feature, value)`` row per input row and indicator."""
-    structs = [
-        F.struct(F.lit(indicator_name(c, v)).alias("feature"), _indicator(c, v).alias("value"))
-        for c, vals in vocab.items() for v in vals
-    ]
-    if not structs:
-        return df.sparkSession.createDataFrame([], f"{key} string, feature string, value double")
-    return df.select(key, F.explode(F.array(*structs)).alias("s")).select(key, "s.feature", "s.value")
+def indicators_long(df: DataFrame, key: str, columns: list[str], vocabulary: DataFrame) -> DataFrame:
+    """One ``(key, feature, value)`` row per input row and category of the vocabulary."""
+    known = vocabulary.withColumnRenamed("value", "category")
+    hit = F.col("value").eqNullSafe(F.col("category")).cast("double")
+    feature = F.concat_ws("_", "column_name", F.coalesce("category", F.lit("nan")))
+    return categories_long(df, columns, key).join(known, "column_name").select(
+        key, feature.alias("feature"), hit.alias("value"))
 
 
 def onehot_drop_first(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Indicators for every category but the first (code-point order, null last)."""
-    vocab = fit_vocabulary(df, columns)
-    return indicators_long(df, key, {c: v[1:] for c, v in vocab.items()})
+    return indicators_long(df, key, columns, without_first(fit_vocabulary(df, columns)))
 
 
-def onehot_ignore_unknown(fit_rows: DataFrame, apply_rows: DataFrame, key: str, columns: list[str]
-                          ) -> tuple[DataFrame, dict[str, list[str | None]]]:
-    """Indicators for every category of the fit rows; unseen values give all zeros."""
-    vocab = fit_vocabulary(fit_rows, columns)
-    return indicators_long(apply_rows, key, vocab), vocab
+def onehot_ignore_unknown(fit_rows: DataFrame, apply_rows: DataFrame, key: str, columns: list[str],
+                          name: str = "fitted/vocabulary") -> tuple[DataFrame, DataFrame]:
+    """Indicators for every category of the fit rows, and the vocabulary; unseen values give all zeros."""
+    vocabulary = fit_vocabulary(fit_rows, columns, name)
+    return indicators_long(apply_rows, key, columns, vocabulary), vocabulary

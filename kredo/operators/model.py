@@ -42,7 +42,14 @@ def classifier(kind: str, label: str, seed: int = 42):
     raise ValueError(f"unknown model kind {kind}")
 
 
-def fit_classifier(train: DataFrame, features: list[str], label: str, kind: str, seed: int = 42) -> PipelineModel:
+def fit_classifier(train: DataFrame, features: list[str], label: str, kind: str, seed: int = 42,
+                   key: str = "CustomerId", parts: int = 32) -> PipelineModel:
+    """Train one classifier; the same rows and seed give the same model.
+
+    Tree learners sample rows by partition, so the rows are first dealt by key into
+    ``parts`` sorted partitions, whatever partitions they come in.
+    """
+    train = train.repartition(parts, key).sortWithinPartitions(key)
     assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
     return Pipeline(stages=[assembler, classifier(kind, label, seed)]).fit(
         train.withColumn(label, F.col(label).cast("double")))

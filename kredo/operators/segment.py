@@ -48,22 +48,22 @@ def _order(centres: list[list[float]]) -> list[list[float]]:
     return sorted(centres, key=lambda c: (c[0] - c[1] - c[2], c))
 
 
-def kmeans_segments(z: DataFrame, k: int = 3, seed: int = 42, max_refine: int = 100
-                    ) -> tuple[DataFrame, list[list[float]]]:
+def kmeans_segments(z: DataFrame, k: int = 3, seed: int = 42) -> tuple[DataFrame, list[list[float]]]:
     """Assign each customer a segment 0..k-1; returns the assignment and the centres."""
     vec = VectorAssembler(inputCols=Z, outputCol="_features").transform(z)
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50).fit(vec)
     centres = _order([list(map(float, c)) for c in model.clusterCenters()])
-    for _ in range(max_refine):
+    moved = True
+    while moved:
         assigned = z.withColumn("segment", _nearest(centres))
         rows = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in Z]).collect()
         means = {r["segment"]: [float(r[c]) for c in Z] for r in rows}
         if len(means) < k:
             raise RuntimeError("a segment became empty; K-Means found fewer than three groups")
-        new = _order([means[j] for j in range(k)])
-        if new == centres:
-            break
+        new = [means[j] for j in range(k)]
+        moved = not z.where(_nearest(centres) != _nearest(new)).isEmpty()
         centres = new
+    centres = _order(centres)
     return z.withColumn("segment", _nearest(centres).cast("int")), centres
 
 

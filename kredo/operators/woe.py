@@ -10,19 +10,17 @@ category is the category 'MISSING'. IV is the sum over categories of
 ``(p_good - p_bad) * woe``.
 
 Fitting is one ``groupBy(feature, category)`` over all columns at once; the
-fitted table has one row per category and is the only state. Applying it
-uses a literal map per column (categories are few and capped), so the
-transform is a projection with no join.
+fitted table has one row per category and is the only state. It is stored, and
+applying it joins each column to its part of the table.
 """
 
 from __future__ import annotations
 
-from statistics import median
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kredo.operators.encode import MAX_CATEGORIES, VocabularyTooLarge
+from kredo.functions.quantiles import exact_quantiles
+from kredo.sources.sinks import store
 
 MISSING = "MISSING"
 WOE_COLUMNS = ["feature", "category", "bad", "good", "woe"]
@@ -43,14 +41,12 @@ def category_long(df: DataFrame, columns: list[str], label: str, missing: str =
 def woe_from_counts(counts: DataFrame, smooth: float = 0.5) -> DataFrame:
     """Add p_bad, p_good and woe to (feature, category, bad, good) counts.
 
-    Column totals come from a window per feature over the counts table, which
-    holds one row per category, never raw rows.
+    Column totals are partial sums over the counts table, joined back to it.
     """
-    w = Window.partitionBy("feature")
+    totals = counts.groupBy("feature").agg(F.sum("bad").alias("_B"), F.sum("good").alias("_G"))
     s = F.lit(float(smooth))
     out = (
-        counts.withColumn("_B", F.sum("bad").over(w))
-        .withColumn("_G", F.sum("good").over(w))
+        counts.join(totals, "feature")
         .withColumn("p_bad", (F.col("bad") + s) / (F.col("_B") + s))
         .withColumn("p_good", (F.col("good") + s) / (F.col("_G") + s))
     )
@@ -85,47 +81,36 @@ def information_value(table: DataFrame, group_name: str = "n_categories") -> Dat
     return iv.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("iv"), F.asc("feature"))).cast("int"))
 
 
+def look_up(df: DataFrame, table: DataFrame, unseen: dict[str, float | None], suffix: str,
+            missing: str = MISSING) -> DataFrame:
+    """Replace the columns named in ``unseen`` by their WoE in ``table``, or by the value given there."""
+    out = df
+    for c in unseen:
+        known = table.where(F.col("feature") == c).select(
+            F.col("category").alias(f"_of_{c}"), F.col("woe").alias(f"_woe_{c}"))
+        out = out.join(known, F.coalesce(F.col(c).cast("string"), F.lit(missing)) == F.col(f"_of_{c}"), "left")
+    return out.select(*[
+        F.coalesce(f"_woe_{c}", F.lit(unseen[c]).cast("double")).alias(c + suffix) if c in unseen else F.col(c)
+        for c in df.columns])
+
+
 class WoeModel:
-    """Fitted WoE maps per column, with the unweighted median WoE for unseen categories."""
+    """Fitted WoE per column and category, with the unweighted median WoE for unseen categories."""
 
-    def __init__(self, table_rows: list, columns: list[str]):
-        self.columns = list(columns)
-        self.maps: dict[str, dict[str, float]] = {c: {} for c in columns}
-        for r in table_rows:
-            self.maps[r["feature"]][r["category"]] = r["woe"]
-        self.medians = {c: (median([v for v in m.values() if v is not None])
-                            if any(v is not None for v in m.values()) else None)
-                        for c, m in self.maps.items()}
+    def __init__(self, table: DataFrame, columns: list[str]):
+        self.table, self.columns = table, list(columns)
+        by_column = table.select(*[F.when(F.col("feature") == c, F.col("woe")).alias(c) for c in self.columns])
+        found = exact_quantiles(by_column, self.columns, [0.5])
+        self.medians = {c: found[(c, 0.5)] for c in self.columns}
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: list[str], label: str, smooth: float = 0.5,
-            max_categories: int = MAX_CATEGORIES) -> tuple["WoeModel", DataFrame]:
-        table = woe_fit_table(df, columns, label, smooth)
-        rows = table.select("feature", "category", "woe").limit(max_categories * len(columns) + 1).collect()
-        if len(rows) > max_categories * len(columns):
-            raise VocabularyTooLarge("too many categories to fit WoE maps")
-        return cls(rows, columns), table
-
-    def expr(self, c: str, missing: str = MISSING) -> Column:
-        m = self.maps[c]
-        key = F.coalesce(F.col(c).cast("string"), F.lit(missing))
-        fallback = F.lit(self.medians[c]).cast("double")
-        if not m:
-            return fallback
-        lit_map = F.create_map(*[x for k, v in sorted(m.items()) for x in (F.lit(k), F.lit(v).cast("double"))])
-        return F.coalesce(F.try_element_at(lit_map, key), fallback)
-
-    def transform(self, df: DataFrame, suffix: str = "_WOE") -> DataFrame:
-        """Replace each fitted column by ``<column>_WOE``; other columns pass through in place."""
-        out = []
-        for name in df.columns:
-            if name in self.maps:
-                out.append(self.expr(name).alias(name + suffix))
-            else:
-                out.append(F.col(name))
-        return df.select(*out)
-
-    def to_frame(self, spark):
-        rows = [(c, k, v) for c, m in self.maps.items() for k, v in m.items()]
-        rows += [(c, None, self.medians[c]) for c in self.columns]
-        return spark.createDataFrame(rows, "feature string, category string, woe double")
+    def fit(cls, df: DataFrame, columns: list[str], label: str, smooth: float = 0.5) -> tuple["WoeModel", DataFrame]:
+        table = store(woe_fit_table(df, columns, label, smooth), "fitted/woe")
+        return cls(table, columns), table
+
+    def transform(self, df: DataFrame, suffix: str = "_WOE", missing: str = MISSING) -> DataFrame:
+        """Replace each fitted column by ``<column>_WOE``; other columns pass through in place.
+
+        Each column is looked up in its part of the stored table, whatever its size.
+        """
+        return look_up(df, self.table, self.medians, suffix, missing)

@@ -69,12 +69,13 @@ class PaymentTable:
     def merge(self, spark: SparkSession, delivery: DataFrame, load: str | None = None) -> DataFrame:
         """Merge cleaned delivery rows in place; returns the rows that were added.
 
-        Only the payment key and batch of the stored rows are read (column
-        pruning), joined to the delivery on the key.
+        Only the key and batch of the stored payments that the delivery names are
+        grouped, so a merge costs what the delivery costs, beside one narrow scan.
         """
         cols = delivery.columns
         cand = first_delivery(delivery).withColumn("_b", batch_number())
-        stored = self.raw(spark).groupBy("TransactionId").agg(F.min(batch_number()).alias("_sb"))
+        named = self.raw(spark).join(cand.select("TransactionId"), "TransactionId", "left_semi")
+        stored = named.groupBy("TransactionId").agg(F.min(batch_number()).alias("_sb"))
         joined = cand.join(stored, "TransactionId", "left")
         wins = joined.where(F.col("_sb").isNull() | (F.col("_b") < F.col("_sb"))).select(*cols)
         # Same batch number as the stored row: keep it only if it is not a copy
@@ -154,23 +155,13 @@ def touched_customers(spark: SparkSession, payments: PaymentTable, delta: DataFr
     return delta.select(KEY).unionByName(stored).distinct()
 
 
-# Touched customers up to this many keys are broadcast (about 100 bytes a key).
-BROADCAST_KEYS = 2_000_000
-
-
-def rows_of_customers(payments: DataFrame, customers: DataFrame,
-                      broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
+def rows_of_customers(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Payments of the given customers (null-safe on the key).
 
-    The key set is counted first: a set within the limit is broadcast, so the
-    payments are filtered where they are read and never shuffled by customer
-    (a hot customer would otherwise land whole in one task). A larger set
-    falls back to a shuffled semi-join, which adaptive execution splits when a
-    partition is skewed.
+    Adaptive execution picks the join by the measured size of the key set, and splits
+    a hot customer's partition if the payments have to be shuffled.
     """
     keys = customers.select(KEY).distinct()
-    if keys.count() <= broadcast_limit:
-        keys = F.broadcast(keys)
     return payments.join(keys, payments[KEY].eqNullSafe(keys[KEY]), "left_semi")
 
 

@@ -74,7 +74,7 @@ def _prepared(spark: SparkSession, base_dir: str):
 
 def _train(spark: SparkSession, base_dir: str, kind: str, record: bool = True):
     data, pre = _prepared(spark, base_dir)
-    encoded = materialize(pre.transform(data).join(data.select(KEY, "split"), KEY))
+    encoded = materialize(pre.transform(data, keep=("split",)))
     model = mdl.fit_classifier(encoded.where("split = 'train'"), pre.feature_columns(), LABEL, kind)
     test = encoded.where("split = 'test'")
     scored = mdl.score(model, test)
@@ -83,7 +83,7 @@ def _train(spark: SparkSession, base_dir: str, kind: str, record: bool = True):
         model.save(table_path(spark, "models", kind, f"run={run}", "model"))
         pre.save(spark, f"models/{kind}/run={run}/preprocessing")
         metrics = mdl.classification_metrics(scored.join(test.select(KEY, LABEL), KEY), label=LABEL)
-        (metrics.select(F.lit(kind).alias("model"), *mdl.METRIC_COLUMNS,
+        (metrics.select(F.lit(kind).alias("model"), *mdl.METRIC_COLUMNS, F.lit(None).cast("int").alias("rank"),
                         F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("run_time"),
                         F.lit(run).alias("run_id"))
          .write.mode("append").parquet(table_path(spark, "model_metrics")))
@@ -116,7 +116,7 @@ def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, base_dir: str):
     """Train the three models; their test metrics ranked by ROC-AUC, plus the fitted models."""
     data, pre = _prepared(spark, base_dir)
-    encoded = materialize(pre.transform(data).join(data.select(KEY, "split"), KEY))
+    encoded = materialize(pre.transform(data, keep=("split",)))
     train = encoded.where("split = 'train'")
     test = encoded.where("split = 'test'")
     rows, fitted = None, {}

@@ -7,13 +7,13 @@ transformed are checkpointed once, so the transaction scan runs once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kredo.operators import encode, impute
 from kredo.operators.binning import BinningModel, fit_monotonic_bins
 from kredo.operators.woe import (WOE_COLUMNS, WoeModel, category_long, information_value,
-                                 label_counts, woe_fit_table, woe_from_counts)
+                                 label_counts, look_up, woe_fit_table, woe_from_counts)
 from kredo.plans.features import (KEY, NEED_RFM, RFM_CATEGORICAL, RFM_NUMERIC, labelled_features,
                                   rfm_features)
 from kredo.session import materialize
@@ -60,14 +60,14 @@ class WoePreprocessor:
     def feature_columns(self) -> list[str]:
         return self.numeric + [c + "_WOE" for c in self.categorical]
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        out = self.num.transform(df)
-        return out.select(KEY, *self.numeric, *[self.woe.expr(c).alias(c + "_WOE") for c in self.categorical],
-                          *([self.label] if self.label in df.columns else []))
+    def transform(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """The key, the model inputs and, where ``df`` has it, the label, with the columns of ``keep``."""
+        kept = [c for c in (KEY, *self.numeric, *self.categorical, self.label, *keep) if c in df.columns]
+        return self.woe.transform(self.num.transform(df).select(*kept))
 
     def save(self, spark: SparkSession, name: str) -> None:
         self.num.save(spark, f"{name}/numeric")
-        store(self.woe.to_frame(spark).coalesce(1), f"{name}/woe")
+        store(self.woe.table, f"{name}/woe")
 
 
 def validated(df: DataFrame, label: str) -> DataFrame:
@@ -127,10 +127,7 @@ def onehot_ignore_unknown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicators fitted on labelled customers, applied to all customers (long form)."""
     f = customer_features(spark, base_dir)
     fit_rows = f.join(labelled_keys(spark, base_dir), KEY, "left_semi")
-    out, vocab = encode.onehot_ignore_unknown(fit_rows, f, KEY, RFM_CATEGORICAL)
-    store(spark.createDataFrame([(c, v) for c, vals in vocab.items() for v in vals],
-                                "column_name string, value string").coalesce(1), "fitted/onehot_vocabulary")
-    return out
+    return encode.onehot_ignore_unknown(fit_rows, f, KEY, RFM_CATEGORICAL, "fitted/onehot_vocabulary")[0]
 
 
 def labelled_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,7 +146,7 @@ def woe_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     """All customers with each category replaced by its fitted WoE."""
     model, _ = WoeModel.fit(validated(labelled(spark, base_dir), LABEL), RFM_CATEGORICAL, LABEL)
     f = rfm_features(load_payments(spark, base_dir, needed=NEED_RFM))
-    return f.select(KEY, *RFM_NUMERIC, *[model.expr(c).alias(c + "_WOE") for c in RFM_CATEGORICAL])
+    return model.transform(f.select(KEY, *RFM_NUMERIC, *RFM_CATEGORICAL))
 
 
 def information_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,22 +206,12 @@ def woe_auto(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_monotonic_bins(f, RFM_NUMERIC, LABEL)
     long = _binned_long(f, model, RFM_NUMERIC, LABEL).unionByName(category_long(f, RFM_CATEGORICAL, LABEL))
     counts = label_counts(long, ["feature", "category"])
-    w = Window.partitionBy("feature")
-    table = (counts.withColumn("ev_share", F.col("bad") / F.sum("bad").over(w))
-             .withColumn("non_share", F.col("good") / F.sum("good").over(w))
-             .withColumn("woe", F.coalesce(F.ln(F.try_divide(F.col("ev_share"), F.col("non_share"))), F.lit(0.0))))
-    rows = table.select("feature", "category", "woe").collect()
-    maps: dict[str, dict[str, float]] = {}
-    for r in rows:
-        maps.setdefault(r["feature"], {})[r["category"]] = r["woe"]
-    store(table.coalesce(1), "fitted/woe_auto")
-    out = [F.col(KEY)]
-    for c in RFM_NUMERIC + RFM_CATEGORICAL:
-        m = maps.get(c, {})
-        key = model.bin_expr(c).cast("string") if c in RFM_NUMERIC else F.coalesce(F.col(c).cast("string"), F.lit("MISSING"))
-        lit_map = F.create_map(*[x for k, v in sorted(m.items()) for x in (F.lit(k), F.lit(v))]) if m else None
-        out.append((F.coalesce(F.try_element_at(lit_map, key), F.lit(0.0)) if lit_map is not None else F.lit(0.0)).alias(c + "_woe"))
-    return f.select(*out, LABEL)
+    totals = counts.groupBy("feature").agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"))
+    share = F.try_divide(F.col("bad") / F.col("all_bad"), F.col("good") / F.col("all_good"))
+    table = store(counts.join(totals, "feature").select(
+        "feature", "category", F.coalesce(F.ln(share), F.lit(0.0)).alias("woe")), "fitted/woe_auto")
+    grouped = f.select(KEY, *[model.bin_expr(c).cast("string").alias(c) for c in RFM_NUMERIC], *RFM_CATEGORICAL, LABEL)
+    return look_up(grouped, table, dict.fromkeys(RFM_NUMERIC + RFM_CATEGORICAL, 0.0), "_woe")
 
 
 def preprocess_woe(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,11 +228,10 @@ def preprocess_onehot(spark: SparkSession, base_dir: str) -> DataFrame:
     num = NumericBranch().fit(f)
     modes = impute.MostFrequentImputer(RFM_CATEGORICAL).fit(f)
     filled = impute.apply_text_fill(num.transform(f), modes)
-    vocab = encode.fit_vocabulary(filled, RFM_CATEGORICAL)
+    vocabulary = encode.fit_vocabulary(filled, RFM_CATEGORICAL, "fitted/preprocess_onehot/vocabulary")
     num.save(spark, "fitted/preprocess_onehot/numeric")
-    store(spark.createDataFrame([(c, v) for c, vals in vocab.items() for v in vals],
-                                "column_name string, value string").coalesce(1), "fitted/preprocess_onehot/vocabulary")
+    modes.save(spark, "fitted/preprocess_onehot/most_frequent")
     numeric_long = filled.select(KEY, F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in RFM_NUMERIC])).alias("s")
     ).select(KEY, "s.feature", "s.value")
-    return numeric_long.unionByName(encode.indicators_long(filled, KEY, vocab))
+    return numeric_long.unionByName(encode.indicators_long(filled, KEY, RFM_CATEGORICAL, vocabulary))

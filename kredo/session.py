@@ -33,11 +33,12 @@ def new_run_id() -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet below the shared folder and continue from the written copy.
 
-    Used where a table feeds several actions (a fit and then a transform):
-    the stored copy is read instead of recomputing the plan, and a lost
-    executor recomputes from the checkpoint rather than from the raw scan.
+    Used where a table feeds several actions (a fit and then a transform): later
+    steps read only the columns they need, and a lost executor recomputes from the
+    stored copy rather than from the raw scan.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = table_path(df.sparkSession, "steps", f"run={new_run_id()}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

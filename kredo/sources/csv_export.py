@@ -23,30 +23,30 @@ log = logging.getLogger("kredo")
 HEADER = ",".join(TRANSACTION_COLUMNS)
 # Field texts that mean "missing", quoted or not.
 NULL_TOKENS = ["", "NA", "null", "NaN"]
-# One field and the comma before it: a quoted field (quotes doubled inside)
-# followed by a comma or the end, or else anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)(?:"(?:[^"]|"")*"(?=,|$)|[^,]*)'
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The comma before a field and the field: a quoted one (quotes doubled inside) that
+# ends at a comma or the line's end, or else anything up to the next comma. The
+# possessive repeats keep the match free of backtracking, however long the field is.
+FIELD_PATTERN = r',(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 INTEGER_FIELDS = ["CountryCode", "PricingStrategy", "FraudResult"]
 DECIMAL_FIELDS = ["Amount", "Value"]
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return, and a byte-order mark on line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
-    return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
+    no_cr = F.regexp_replace(line, r"\r\z", "")
+    return F.when(line_no == 1, F.regexp_replace(no_cr, "\\A\ufeff", "")).otherwise(no_cr)
 
 
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line: quotes removed, doubled quotes undone, null tokens as NULL."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 0)
-    # Every match but the first starts with its separating comma.
-    stripped = F.transform(raw, lambda x, i: F.when(i > 0, F.substring(x, 2, 1 << 30)).otherwise(x))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 0)
+    stripped = F.transform(raw, lambda x: F.substring(x, 2, 1 << 30))
     unquoted = F.transform(
         stripped,
         lambda x: F.when(
-            x.rlike('^".*"$') & (F.length(x) >= 2),
+            x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
             F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(x),
     )
@@ -98,8 +98,10 @@ def reject_rows(parsed: DataFrame) -> DataFrame:
 
 
 def csv_export_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed payment rows of the valid export lines, with their file and line."""
-    return scan_rows(parse_lines(read_export_lines(spark, base_dir)))
+    """Typed payment rows of the valid export lines; the rejected lines go to a quarantine table."""
+    parsed = parse_lines(read_export_lines(spark, base_dir))
+    store(reject_rows(parsed), "export_rejects")
+    return scan_rows(parsed)
 
 
 def csv_export_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,14 +112,14 @@ def csv_export_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_delivery_of_exports(rows: DataFrame) -> DataFrame:
     """One row per TransactionId: smallest batch number, then file name and line."""
     w = Window.partitionBy("TransactionId").orderBy(
-        batch_number().asc_nulls_last(), "BatchId", "file_name", "line_no")
+        batch_number().asc_nulls_last(), "file_name", "line_no")
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def ingest_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load export files end to end: parse, quarantine, clean, keep first deliveries, store.
 
-    The parsed lines are checkpointed once so the quarantine table and the
+    The parsed lines are stored once so the quarantine table and the
     processed payments come from one parse of the text.
     """
     from kredo.session import materialize

@@ -55,6 +55,23 @@ def test_made_up_export_lines(spark):
     assert by[12]["reason"] == "bad_number"
 
 
+def test_long_and_odd_fields(spark):
+    # Made-up lines: an empty first field, a very long quoted field, line separators in quotes, two returns.
+    good = 'T_1,BatchId_2,A,S,C,UGX,256,P,Pr,cat,Ch,1.5,1.5,2025-01-01T00:00:00Z,2,0'
+    long = "x, " * 40_000
+    lines = [
+        ("f.csv", 2, good.removeprefix("T_1")),
+        ("f.csv", 3, good.replace("cat", f'"{long}"')),
+        ("f.csv", 4, good.replace("cat", '"a\rb\u2028c"')),
+        ("f.csv", 5, good + "\r\r"),
+    ]
+    parsed = {r["line_no"]: r for r in cx.parse_lines(spark.createDataFrame(lines, EXPORT_LINE_SCHEMA)).collect()}
+    assert parsed[2]["status"] == "valid" and parsed[2]["TransactionId"] is None and parsed[2]["BatchId"] == "BatchId_2"
+    assert parsed[3]["ProductCategory"] == long
+    assert parsed[4]["ProductCategory"] == "a\rb\u2028c"
+    assert parsed[5]["reason"] == "bad_number"
+
+
 def test_every_line_lands_in_exactly_one_place(spark, odd):
     lines = read_export_lines(spark, odd)
     n = lines.count()
