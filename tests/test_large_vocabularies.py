@@ -21,7 +21,7 @@ def test_twenty_thousand_categories(spark):
     assert [r["feature"] for r in out.where("value = 1").collect()] == ["x_c7"]
     model, table = WoeModel.fit(df, ["x"], "y")
     woe = {r["y"]: r["x_WOE"] for r in model.transform(df.select("x", "y")).distinct().collect()}
-    assert table.count() == n and woe[0] == -woe[1] > 0
+    assert table.count() == n and woe[0] > 0 and math.isclose(woe[0], -woe[1])
 
 
 def test_segments_are_stable_and_numbered_by_engagement(spark):
