@@ -43,12 +43,13 @@ def classifier(kind: str, label: str, seed: int = 42):
 
 
 def fit_classifier(train: DataFrame, features: list[str], label: str, kind: str, seed: int = 42,
-                   key: str = "CustomerId", parts: int = 32) -> PipelineModel:
+                   key: str = "CustomerId", part_rows: int = 100_000) -> PipelineModel:
     """Train one classifier; the same rows and seed give the same model.
 
-    Tree learners sample rows by partition, so the rows are first dealt by key into
-    ``parts`` sorted partitions, whatever partitions they come in.
+    Tree learners sample rows by partition, so the rows are first dealt by key into sorted
+    partitions of about ``part_rows`` rows, whatever partitions they come in.
     """
+    parts = max(4, -(-train.count() // part_rows))
     train = train.repartition(parts, key).sortWithinPartitions(key)
     assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
     return Pipeline(stages=[assembler, classifier(kind, label, seed)]).fit(
