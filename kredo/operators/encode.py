@@ -8,7 +8,7 @@ broadcast by its stored size and a large one is shuffled; neither reaches the dr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kredo.sources.sinks import store
@@ -51,3 +51,30 @@ def onehot_ignore_unknown(fit_rows: DataFrame, apply_rows: DataFrame, key: str,
     """Indicators for every category of the fit rows, and the vocabulary; unseen values give all zeros."""
     vocabulary = fit_vocabulary(fit_rows, columns, name)
     return indicators_long(apply_rows, key, columns, vocabulary), vocabulary
+
+
+def numbered(vocabulary: DataFrame, columns: list[str], name: str = "fitted/numbered_vocabulary") -> DataFrame:
+    """The vocabulary with a ``number`` from 0: by column in the order of ``columns``, then by code point.
+
+    The categories are sorted into ranges and stored. Each one's number is its place in its
+    range after the sizes of the ranges before, so no task holds the whole vocabulary.
+    """
+    place = F.array_position(F.array(*map(F.lit, columns)), F.col("column_name"))
+    ranges = store(vocabulary.where("value is not null").withColumn("place", place)
+                   .repartitionByRange("place", "value").withColumn("part", F.spark_partition_id()), name + "_ranges")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    row = F.row_number().over(Window.partitionBy("part").orderBy("place", "value"))
+    return store(ranges.join(sizes, "part").select(
+        "column_name", "value", (F.col("start") + row - 1).cast("int").alias("number")), name)
+
+
+def active_numbers(df: DataFrame, columns: list[str], vocabulary: DataFrame, name: str = "active") -> DataFrame:
+    """Add the numbers of the indicators that are 1 for each row, ascending; unseen values have none."""
+    out = df
+    for i, c in enumerate(columns):
+        known = vocabulary.where(F.col("column_name") == c).select(
+            F.col("value").alias(f"_value_{i}"), F.col("number").alias(f"_number_{i}"))
+        out = out.join(known, F.col(c).cast("string") == F.col(f"_value_{i}"), "left")
+    found = F.array(*[F.col(f"_number_{i}") for i in range(len(columns))]).cast("array<int>")
+    return out.select(*df.columns, F.array_sort(F.array_compact(found)).alias(name))

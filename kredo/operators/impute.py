@@ -25,16 +25,23 @@ class FittedColumns:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
-            (self.kind, stat, c, None if v is None else str(v))
+            (self.kind, stat, i, c, None if v is None else str(v))
             for stat, by_col in self.stats.items()
-            for c, v in by_col.items()
+            for i, (c, v) in enumerate(by_col.items())
         ]
-        return spark.createDataFrame(rows, "fitter string, stat string, column_name string, value string")
-
-    def save(self, spark: SparkSession, name: str) -> DataFrame:
-        from kredo.sources.sinks import store
-
-        return store(self.to_frame(spark).coalesce(1), name)
+        return spark.createDataFrame(rows, "fitter string, stat string, position int, column_name string, value string")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.to_frame(spark).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, value: type = float) -> "FittedColumns":
+        """Statistics as saved, each column in its place; ``value`` is their type."""
+        rows = spark.read.parquet(path).orderBy("position").collect()
+        loaded = cls(rows[0]["fitter"] if rows else "")
+        for r in rows:
+            loaded.stats.setdefault(r["stat"], {})[r["column_name"]] = None if r["value"] is None else value(r["value"])
+        return loaded
 
 
 def _fill_expr(c: str, value, cast: str | None) -> Column:

@@ -16,10 +16,11 @@ applying it joins each column to its part of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kredo.functions.quantiles import exact_quantiles
+from kredo.operators.impute import FittedColumns
 from kredo.sources.sinks import store
 
 MISSING = "MISSING"
@@ -97,16 +98,24 @@ def look_up(df: DataFrame, table: DataFrame, unseen: dict[str, float | None], su
 class WoeModel:
     """Fitted WoE per column and category, with the unweighted median WoE for unseen categories."""
 
-    def __init__(self, table: DataFrame, columns: list[str]):
-        self.table, self.columns = table, list(columns)
-        by_column = table.select(*[F.when(F.col("feature") == c, F.col("woe")).alias(c) for c in self.columns])
-        found = exact_quantiles(by_column, self.columns, [0.5])
-        self.medians = {c: found[(c, 0.5)] for c in self.columns}
+    def __init__(self, table: DataFrame, medians: dict[str, float | None]):
+        self.table, self.medians = table, medians
 
     @classmethod
     def fit(cls, df: DataFrame, columns: list[str], label: str, smooth: float = 0.5) -> tuple["WoeModel", DataFrame]:
         table = store(woe_fit_table(df, columns, label, smooth), "fitted/woe")
-        return cls(table, columns), table
+        by_column = table.select(*[F.when(F.col("feature") == c, F.col("woe")).alias(c) for c in columns])
+        found = exact_quantiles(by_column, columns, [0.5])
+        return cls(table, {c: found[(c, 0.5)] for c in columns}), table
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.table.write.parquet(f"{path}/table")
+        FittedColumns("woe", {"unseen": self.medians}).save(spark, f"{path}/unseen")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WoeModel":
+        medians = FittedColumns.load(spark, f"{path}/unseen").stats.get("unseen", {})
+        return cls(spark.read.parquet(f"{path}/table"), medians)
 
     def transform(self, df: DataFrame, suffix: str = "_WOE", missing: str = MISSING) -> DataFrame:
         """Replace each fitted column by ``<column>_WOE``; other columns pass through in place.

@@ -9,12 +9,13 @@ the customer table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kredo.functions.time import calendar_parts
 from kredo.operators import aggregate as agg
 from kredo.operators.impute import MeanImputer, apply_fill
+from kredo.session import materialize
 from kredo.sources.labels import load_risk_labels
 from kredo.sources.sinks import store
 from kredo.sources.tables import read_ledger
@@ -62,30 +63,50 @@ def rfm_features(payments: DataFrame) -> DataFrame:
     return agg.recency_from_last(grouped, "_last", snapshot=agg.snapshot_of(payments)).select(*RFM_COLUMNS)
 
 
-def basic_features_raw(payments: DataFrame) -> DataFrame:
-    """Amount statistics and the calendar parts of the latest payment, before filling."""
+def basic_features_raw(payments: DataFrame, *more: Column) -> DataFrame:
+    """Amount statistics and the calendar parts of the latest payment, before filling.
+
+    ``more`` aggregates join the same pass over the payments and keep their names.
+    """
     grouped = (
         payments.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
-        .agg(*agg.amount_stat_aggs("Amount"), agg.latest_struct().alias("_latest"))
-    )
-    return grouped.select(
-        KEY, *agg.BASIC_AMOUNT_NAMES, *calendar_parts(F.col("_latest.t"), "trans_")
+        .agg(*agg.amount_stat_aggs("Amount"), agg.latest_struct().alias("_latest"), *more)
     )
+    return grouped.select("*", *calendar_parts(F.col("_latest.t"), "trans_")).drop("_latest")
+
+
+def with_basic_gaps_filled(raw: DataFrame) -> DataFrame:
+    """Basic features as double, each gap filled by its column's mean."""
+    return apply_fill(raw, MeanImputer(BASIC_NUMERIC).fit(raw))
 
 
 def basic_features(payments: DataFrame) -> DataFrame:
     """Basic features with every gap filled by the column mean, all as double."""
-    raw = basic_features_raw(payments)
-    fitted = MeanImputer(BASIC_NUMERIC).fit(raw)
-    return apply_fill(raw, fitted).select(KEY, *BASIC_NUMERIC)
+    return with_basic_gaps_filled(materialize(basic_features_raw(payments))).select(KEY, *BASIC_NUMERIC)
+
+
+def encoded_basic_features(payments: DataFrame, categories: list[str] = RFM_CATEGORICAL) -> DataFrame:
+    """Basic features and, in ``indicators``, the names of the category indicators that are 1.
+
+    A customer's category is its most frequent one. Each column's first category by code
+    point has no indicator. Without ``categories`` the encoding is left out.
+    """
+    raw = materialize(basic_features_raw(payments, *agg.mode_aggs(categories)))
+    filled = with_basic_gaps_filled(raw)
+    if not categories:
+        return filled.select(KEY, *BASIC_NUMERIC)
+    first = raw.agg(*[F.min(c).alias(c) for c in categories]).first()
+    names = [F.when(F.col(c) != F.lit(first[c]), F.concat(F.lit(c + "_"), F.col(c))) for c in categories]
+    return filled.select(KEY, *BASIC_NUMERIC, F.array_compact(F.array(*names)).alias("indicators"))
 
 
 def feature_store(payments: DataFrame) -> DataFrame:
-    """Basic and RFM features side by side, one wide row per customer."""
-    basic = basic_features(payments)
-    rfm = rfm_features(payments)
-    return basic.join(rfm, KEY, "full_outer").select(KEY, *BASIC_NUMERIC, *RFM_NUMERIC, *RFM_CATEGORICAL)
+    """Basic and RFM features side by side, one wide row per customer, from one aggregation."""
+    grouped = basic_features_raw(agg.with_time_features(payments), *agg.behaviour_aggs(),
+                                 F.max(TIME).alias("_last"), *agg.mode_aggs())
+    both = materialize(agg.recency_from_last(grouped, "_last", snapshot=agg.snapshot_of(payments)))
+    return with_basic_gaps_filled(both).select(KEY, *BASIC_NUMERIC, *RFM_NUMERIC, *RFM_CATEGORICAL)
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -177,6 +198,12 @@ def basic_customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return store(basic_features(load_payments(spark, base_dir, needed=NEED_BASIC)), "basic_customer_features")
 
 
+def basic_features_encoded(spark: SparkSession, base_dir: str, categories: list[str] = RFM_CATEGORICAL) -> DataFrame:
+    """The basic feature job with the customers' categories encoded as indicators."""
+    payments = load_payments(spark, base_dir, needed=NEED_BASIC + list(categories))
+    return store(encoded_basic_features(payments, categories), "basic_features_encoded")
+
+
 def customer_feature_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Basic and RFM features joined per customer, stored for analysts and models."""
     return store(feature_store(load_payments(spark, base_dir, needed=NEED_STORE)), "customer_feature_store")

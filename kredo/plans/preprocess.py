@@ -7,8 +7,10 @@ transformed are checkpointed once, so the transaction scan runs once.
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kredo.operators import encode, impute
 from kredo.operators.binning import BinningModel, fit_monotonic_bins
@@ -16,7 +18,7 @@ from kredo.operators.woe import (WOE_COLUMNS, WoeModel, category_long, informati
                                  label_counts, look_up, woe_fit_table, woe_from_counts)
 from kredo.plans.features import (KEY, NEED_RFM, RFM_CATEGORICAL, RFM_NUMERIC, labelled_features,
                                   rfm_features)
-from kredo.session import materialize
+from kredo.session import materialize, new_run_id, table_path
 from kredo.sources.sinks import store
 from kredo.sources.transactions import load_payments
 
@@ -40,8 +42,15 @@ class NumericBranch:
     def transform(self, df: DataFrame) -> DataFrame:
         return impute.apply_scale(impute.apply_fill(df, self.medians), self.scaler)
 
-    def save(self, spark: SparkSession, name: str) -> None:
-        impute.FittedColumns("numeric_branch", {**self.medians.stats, **self.scaler.stats}).save(spark, name)
+    def save(self, spark: SparkSession, path: str) -> None:
+        impute.FittedColumns("numeric_branch", {**self.medians.stats, **self.scaler.stats}).save(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NumericBranch":
+        saved = impute.FittedColumns.load(spark, path)
+        branch = cls(list(saved.stats.get("fill", {})))
+        branch.medians = branch.scaler = impute.FittedColumns("numeric_branch", {"fill": {}, "mean": {}, "scale": {}} | saved.stats)
+        return branch
 
 
 class WoePreprocessor:
@@ -65,9 +74,68 @@ class WoePreprocessor:
         kept = [c for c in (KEY, *self.numeric, *self.categorical, self.label, *keep) if c in df.columns]
         return self.woe.transform(self.num.transform(df).select(*kept))
 
-    def save(self, spark: SparkSession, name: str) -> None:
-        self.num.save(spark, f"{name}/numeric")
-        store(self.woe.table, f"{name}/woe")
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.num.save(spark, f"{path}/numeric")
+        self.woe.save(spark, f"{path}/woe")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WoePreprocessor":
+        """The preprocessor as fitted and saved, ready for rows it has never seen."""
+        num, woe = NumericBranch.load(spark, f"{path}/numeric"), WoeModel.load(spark, f"{path}/woe")
+        loaded = cls(num.columns, list(woe.medians))
+        loaded.num, loaded.woe = num, woe
+        return loaded
+
+
+class OneHotPreprocessor:
+    """Numbers filled and scaled, categories as numbered indicators; one row in, one row out."""
+
+    def __init__(self, numeric=RFM_NUMERIC, categorical=RFM_CATEGORICAL):
+        self.numeric, self.categorical = list(numeric), list(categorical)
+
+    def fit(self, df: DataFrame) -> "OneHotPreprocessor":
+        self.num = NumericBranch(self.numeric).fit(df)
+        self.modes = impute.MostFrequentImputer(self.categorical).fit(df)
+        known = encode.categories_long(impute.apply_text_fill(df, self.modes), self.categorical).distinct()
+        self.vocabulary = encode.numbered(known, self.categorical)
+        return self
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """The key, the scaled numbers, ``n_indicators`` and the numbers of the ``active`` ones."""
+        filled = impute.apply_text_fill(self.num.transform(df), self.modes)
+        return encode.active_numbers(filled, self.categorical, self.vocabulary).select(
+            KEY, *self.numeric, F.lit(self.vocabulary.count()).cast("int").alias("n_indicators"), "active")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.num.save(spark, f"{path}/numeric")
+        self.modes.save(spark, f"{path}/most_frequent")
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "OneHotPreprocessor":
+        num = NumericBranch.load(spark, f"{path}/numeric")
+        modes = impute.FittedColumns.load(spark, f"{path}/most_frequent", str)
+        modes.stats.setdefault("fill", {})
+        loaded = cls(num.columns, list(modes.stats["fill"]))
+        loaded.num, loaded.modes, loaded.vocabulary = num, modes, spark.read.parquet(f"{path}/vocabulary")
+        return loaded
+
+
+def with_vectors(matrix: DataFrame, numeric: list[str], name: str) -> DataFrame:
+    """Store a one-hot matrix with each row also as one sparse vector, ``features``, for Spark's models.
+
+    The numbers come first and the indicators after them. A vector is stored as a struct of
+    its size, positions and values, so the column is written as that struct and read as vectors.
+    """
+    n = len(numeric)
+    positions = F.concat(F.sequence(F.lit(0), F.lit(n - 1)) if n else F.array().cast("array<int>"),
+                         F.transform("active", lambda i: i + n))
+    values = F.concat(F.array(*numeric).cast("array<double>"), F.transform("active", lambda i: F.lit(1.0)))
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), (F.col("n_indicators") + n).alias("size"),
+                      positions.alias("indices"), values.alias("values"))
+    path = table_path(matrix.sparkSession, name, f"run={new_run_id()}")
+    matrix.withColumn("features", vector).write.parquet(path)
+    return matrix.sparkSession.read.schema(T.StructType([*matrix.schema, T.StructField("features", VectorUDT())])).parquet(path)
 
 
 def validated(df: DataFrame, label: str) -> DataFrame:
@@ -98,7 +166,7 @@ def impute_median_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer numeric features: exact median fill, then standard scaling."""
     f = customer_features(spark, base_dir)
     branch = NumericBranch().fit(f)
-    branch.save(spark, "fitted/impute_median_scale")
+    branch.save(spark, table_path(spark, "fitted/impute_median_scale", f"run={new_run_id()}"))
     return branch.transform(f)
 
 
@@ -218,20 +286,29 @@ def preprocess_woe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-input preprocessing with WoE categories, fitted and applied on labelled customers."""
     f = labelled(spark, base_dir)
     pre = WoePreprocessor().fit(f)
-    pre.save(spark, "fitted/preprocess_woe")
+    pre.save(spark, table_path(spark, "fitted/preprocess_woe", f"run={new_run_id()}"))
     return pre.transform(f)
 
 
 def preprocess_onehot(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-hot preprocessing in long form: scaled numbers and category indicators."""
     f = customer_features(spark, base_dir)
-    num = NumericBranch().fit(f)
-    modes = impute.MostFrequentImputer(RFM_CATEGORICAL).fit(f)
-    filled = impute.apply_text_fill(num.transform(f), modes)
-    vocabulary = encode.fit_vocabulary(filled, RFM_CATEGORICAL, "fitted/preprocess_onehot/vocabulary")
-    num.save(spark, "fitted/preprocess_onehot/numeric")
-    modes.save(spark, "fitted/preprocess_onehot/most_frequent")
+    pre = OneHotPreprocessor().fit(f)
+    pre.save(spark, table_path(spark, "fitted/preprocess_onehot", f"run={new_run_id()}"))
+    filled = impute.apply_text_fill(pre.num.transform(f), pre.modes)
     numeric_long = filled.select(KEY, F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in RFM_NUMERIC])).alias("s")
     ).select(KEY, "s.feature", "s.value")
-    return numeric_long.unionByName(encode.indicators_long(filled, KEY, RFM_CATEGORICAL, vocabulary))
+    return numeric_long.unionByName(encode.indicators_long(filled, KEY, RFM_CATEGORICAL, pre.vocabulary.drop("number")))
+
+
+def onehot_model_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of the next delivery as model input, by the one-hot preprocessor fitted on those before.
+
+    The preprocessor is saved and applied as loaded. The stored table also has each row as one vector.
+    """
+    path = table_path(spark, "fitted/onehot_model_matrix", f"run={new_run_id()}")
+    OneHotPreprocessor().fit(customer_features(spark, base_dir)).save(spark, path)
+    pre = OneHotPreprocessor.load(spark, path)
+    new = rfm_features(load_payments(spark, base_dir, "transactions_incoming", NEED_RFM))
+    return with_vectors(pre.transform(new), pre.numeric, "onehot_model_matrix").drop("features")

@@ -6,6 +6,7 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["transactions", "transactions_incoming", "ledger", "risk_labels", "export_lines",
@@ -23,6 +24,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, pd.Timestamp):
