@@ -56,11 +56,12 @@ def fit_classifier(train: DataFrame, features: list[str], label: str, kind: str,
         train.withColumn(label, F.col(label).cast("double")))
 
 
-def score(model: PipelineModel, df: DataFrame, key: str = "CustomerId", threshold: float = 0.5) -> DataFrame:
-    """score = probability of label 1; prediction = score >= threshold."""
+def score(model: PipelineModel, df: DataFrame, key: str = "CustomerId", threshold: float = 0.5,
+          keep: tuple[str, ...] = ()) -> DataFrame:
+    """score = probability of label 1; prediction = score >= threshold; ``keep`` names columns to carry through."""
     out = model.transform(df)
     s = vector_to_array(F.col("probability"))[1]
-    return out.select(key, s.alias("score"), (s >= F.lit(threshold)).cast("int").alias("prediction"))
+    return out.select(key, s.alias("score"), (s >= F.lit(threshold)).cast("int").alias("prediction"), *keep)
 
 
 def roc_auc(scored: DataFrame, score_col: str = "score", label: str = "label", ranges: int = 1024) -> DataFrame:

@@ -32,6 +32,12 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` completely: Spark leaves its success marker last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def materialize(df):
     """Write ``df`` as Parquet below the shared folder and continue from the written copy.
 

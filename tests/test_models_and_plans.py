@@ -42,9 +42,9 @@ def test_segments_are_a_stable_nearest_centre_assignment(spark, sf01):
 
 @pytest.mark.parametrize("kind", mdl.MODEL_NAMES)
 def test_models_beat_the_quality_bar(spark, data_root, kind):
-    scored, model, pre, test = modeling._train(spark, f"{data_root}/sf0.1", kind, record=False)
-    m = mdl.classification_metrics(scored.join(test.select("CustomerId", "is_high_risk"), "CustomerId"),
-                                   label="is_high_risk").first()
+    encoded, pre = modeling.prepared(spark, f"{data_root}/sf0.1")
+    _, scored = modeling.fit_and_score(encoded, pre, kind)
+    m = mdl.classification_metrics(scored, label="is_high_risk").first()
     assert m["n"] >= 200 and m["roc_auc"] >= 0.70
     got = scored.toPandas()
     assert got["score"].between(0, 1).all()
