@@ -1,22 +1,25 @@
 """Keeping the processed payments and the customer features current.
 
-The processed payments table is append-only and partitioned by load: the
-first load and every later delivery add files, none are rewritten. A
-delivery adds only rows whose payment is new, or whose batch number is
-smaller than the one stored; reading the table resolves each payment to its
-first delivery. Because the rule is "smallest batch number wins", merging a
-delivery twice, or re-running a merge that stopped midway (uncommitted
-files are invisible to readers), ends in the same table.
-
-Customer features follow incrementally: only customers touched by the
-delivery are re-aggregated; every other customer keeps its stored state, and
-Recency is re-derived for all of them from the stored last payment time and
-the new snapshot.
+The processed payments table is append-only: the first load and every later
+delivery are a folder of their own, none are rewritten. A delivery adds only
+rows whose payment is new, or whose batch number is smaller than the one
+stored; reading the table resolves each payment to its first delivery. Because
+the rule is "smallest batch number wins", merging a delivery twice, or
+re-running a merge that stopped midway, ends in the same table.
+
+Customer features follow incrementally: each stored version names the loads it
+holds, and the next one applies all others. Only customers those loads touched
+are re-aggregated; every other customer keeps its stored state, and Recency is
+re-derived for all of them from the stored last payment time and the new snapshot.
+
+The jobs take the folder of their state. With the same folder a later run goes on
+from what is stored; without one, each run starts a table of its own.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +27,9 @@ from pyspark.sql import types as T
 
 from kredo.operators import aggregate as agg
 from kredo.plans.features import KEY, RFM_COLUMNS, TIME
-from kredo.session import new_run_id, table_path
-from kredo.sources.tables import TRANSACTION_SCHEMA, read_transactions
-from kredo.sources.transactions import batch_number, clean_payments, first_delivery
+from kredo.session import is_stored, new_run_id, table_path
+from kredo.sources.tables import TRANSACTION_SCHEMA
+from kredo.sources.transactions import batch_number, first_delivery, load_payments
 
 log = logging.getLogger("kredo")
 
@@ -39,25 +42,30 @@ PAYMENT_TABLE_SCHEMA = T.StructType(
 
 
 class PaymentTable:
-    """An append-only processed payments table, partitioned by load."""
+    """An append-only processed payments table with one folder per load."""
 
     def __init__(self, path: str):
         self.path = path
 
     @classmethod
-    def create_empty(cls, spark: SparkSession, name: str) -> "PaymentTable":
-        table = cls(table_path(spark, name, f"run={new_run_id()}"))
-        spark.createDataFrame([], PAYMENT_TABLE_SCHEMA).write.partitionBy("load").parquet(table.path)
-        return table
+    def open(cls, spark: SparkSession, path: str, payments: Callable[[], DataFrame] | None = None) -> "PaymentTable":
+        """The table at ``path``. If its first load was never completed, that is written now.
 
-    @classmethod
-    def create(cls, spark: SparkSession, payments: DataFrame, name: str = "payment_table") -> "PaymentTable":
-        table = cls(table_path(spark, name, f"run={new_run_id()}"))
-        table._append(payments, "base")
+        ``payments`` gives the rows of the first load; without it the table starts empty.
+        Rows that a stopped first load left behind are copies, which reading resolves.
+        """
+        table = cls(path)
+        if not is_stored(spark, f"{path}/load=base"):
+            empty = PAYMENT_TABLE_SCHEMA.fields[:-1]
+            table._append(payments() if payments else spark.createDataFrame([], T.StructType(empty)), "base")
         return table
 
     def _append(self, rows: DataFrame, load: str) -> None:
-        rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(self.path)
+        rows.write.mode("append").parquet(f"{self.path}/load={load}")
+
+    def loads(self, spark: SparkSession) -> list[str]:
+        """Names of the loads that hold rows, one per delivery."""
+        return [r["load"] for r in self.raw(spark).select("load").distinct().collect()]
 
     def raw(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(PAYMENT_TABLE_SCHEMA).parquet(self.path)
@@ -90,16 +98,21 @@ class PaymentTable:
         return added
 
 
-def merge_incoming(spark: SparkSession, base_dir: str) -> tuple[PaymentTable, DataFrame]:
-    table = PaymentTable.create(spark, clean_payments(read_transactions(spark, base_dir)))
-    delta = table.merge(spark, clean_payments(read_transactions(spark, base_dir, "transactions_incoming")))
-    return table, delta
+def merged_payments(spark: SparkSession, base_dir: str, state_dir: str) -> PaymentTable:
+    """The payments stored below ``state_dir`` with the next delivery merged into them."""
+    table = PaymentTable.open(spark, f"{state_dir}/payments", lambda: load_payments(spark, base_dir))
+    table.merge(spark, load_payments(spark, base_dir, "transactions_incoming"))
+    return table
 
 
-def merge_incoming_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+def fresh_state(spark: SparkSession, name: str) -> str:
+    """A new state folder, for a run that was given none."""
+    return table_path(spark, name, f"run={new_run_id()}")
+
+
+def merge_incoming_transactions(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Upsert the next delivery into the stored processed payments table."""
-    table, _ = merge_incoming(spark, base_dir)
-    return table.read(spark)
+    return merged_payments(spark, base_dir, state_dir or fresh_state(spark, "merged_payments")).read(spark)
 
 
 # ---- incremental customer features -------------------------------------------------
@@ -116,33 +129,44 @@ def features_from_state(state: DataFrame) -> DataFrame:
 
 
 class FeatureTable:
-    """Versioned customer feature state; readers take the newest committed version."""
+    """Versioned customer feature state, with a log of the payment loads in each version.
+
+    A version counts once the log names it, so one that was only partly written is never read.
+    """
 
     def __init__(self, path: str):
         self.path = path
-        self.version = -1
 
-    @classmethod
-    def create(cls, spark: SparkSession, state: DataFrame) -> "FeatureTable":
-        t = cls(table_path(spark, "customer_feature_state", f"run={new_run_id()}"))
-        t.write(state)
-        return t
-
-    def write(self, state: DataFrame) -> None:
-        self.version += 1
-        state.write.mode("errorifexists").parquet(f"{self.path}/version={self.version}")
+    def applied(self, spark: SparkSession) -> list:
+        """Log rows, newest first: the folder of a version and a load it was the first to hold."""
+        if not is_stored(spark, f"{self.path}/log"):
+            return []
+        return (spark.read.schema("version int, folder string, load string").parquet(f"{self.path}/log")
+                .orderBy(F.desc("version")).collect())
 
     def state(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/version={self.version}")
-
-    def upsert(self, spark: SparkSession, payments: PaymentTable, delta: DataFrame) -> None:
-        """Re-aggregate only the customers the delivery touched, then store a new version."""
-        resolved = payments.read(spark)
+        return spark.read.parquet(f"{self.path}/{self.applied(spark)[0]['folder']}")
+
+    def update(self, spark: SparkSession, payments: PaymentTable) -> None:
+        """Apply every payment load that the newest version lacks, and store the next version."""
+        log = self.applied(spark)
+        known = {r["load"] for r in log}
+        pending = [load for load in payments.loads(spark) if load not in known]
+        if log and not pending:
+            return
+        state = feature_state(payments.read(spark)) if not log else self._updated(
+            spark, payments, payments.raw(spark).where(F.col("load").isin(pending)))
+        version, folder = (log[0]["version"] + 1 if log else 0), f"state-{new_run_id()}"
+        state.write.parquet(f"{self.path}/{folder}")
+        spark.createDataFrame([(version, folder, load) for load in pending or ["base"]],
+                              "version int, folder string, load string").coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def _updated(self, spark: SparkSession, payments: PaymentTable, delta: DataFrame) -> DataFrame:
+        """The state with the customers that ``delta`` touched aggregated anew."""
         touched = touched_customers(spark, payments, delta)
-        fresh = feature_state(rows_of_customers(resolved, touched))
+        fresh = feature_state(rows_of_customers(payments.read(spark), touched))
         old = self.state(spark)
-        kept = old.join(touched, old[KEY].eqNullSafe(touched[KEY]), "left_anti")
-        self.write(kept.unionByName(fresh))
+        return old.join(touched, old[KEY].eqNullSafe(touched[KEY]), "left_anti").unionByName(fresh)
 
 
 def touched_customers(spark: SparkSession, payments: PaymentTable, delta: DataFrame) -> DataFrame:
@@ -165,14 +189,11 @@ def rows_of_customers(payments: DataFrame, customers: DataFrame) -> DataFrame:
     return payments.join(keys, payments[KEY].eqNullSafe(keys[KEY]), "left_semi")
 
 
-def upserted_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    payments = PaymentTable.create(spark, clean_payments(read_transactions(spark, base_dir)))
-    features = FeatureTable.create(spark, feature_state(payments.read(spark)))
-    delta = payments.merge(spark, clean_payments(read_transactions(spark, base_dir, "transactions_incoming")))
-    features.upsert(spark, payments, delta)
-    return features_from_state(features.state(spark))
-
-
-def customer_features_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_features_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stored RFM features brought up to date with the next delivery."""
-    return upserted_features(spark, base_dir)
+    state_dir = state_dir or fresh_state(spark, "customer_state")
+    features = FeatureTable(f"{state_dir}/features")
+    payments = PaymentTable.open(spark, f"{state_dir}/payments", lambda: load_payments(spark, base_dir))
+    features.update(spark, payments)
+    features.update(spark, merged_payments(spark, base_dir, state_dir))
+    return features_from_state(features.state(spark))

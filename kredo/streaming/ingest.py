@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kredo.functions.time import parse_utc_text
-from kredo.plans.merge import PaymentTable
-from kredo.session import new_run_id, table_path
+from kredo.plans.merge import PaymentTable, fresh_state
 from kredo.sources.tables import TRANSACTION_SCHEMA
 from kredo.sources.transactions import clean_payments
 
@@ -51,11 +50,19 @@ def run_ingest_stream(spark: SparkSession, stream: DataFrame, table: PaymentTabl
     q.awaitTermination()
 
 
-def stream_ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the next delivery as a stream into a processed payments table."""
-    run = new_run_id()
-    table = PaymentTable.create_empty(spark, "streamed_payments")
+def read_ingest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """Input rows and invalid times of each micro-batch; one that was replayed counts once."""
+    return spark.read.parquet(metrics_path).dropDuplicates(["epoch"])
+
+
+def stream_ingest_transactions(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ingest the next delivery as a stream into a processed payments table.
+
+    ``state_dir`` holds the table, the stream's progress and its metrics; a run that is
+    given the folder of an earlier one goes on where that stopped.
+    """
+    state_dir = state_dir or fresh_state(spark, "streams/ingest")
+    table = PaymentTable.open(spark, f"{state_dir}/payments")
     stream = payment_stream(spark, base_dir, "transactions_incoming.parquet")
-    run_ingest_stream(spark, stream, table, table_path(spark, "streams", "ingest", f"run={run}"),
-                      table_path(spark, "streams", "ingest_metrics", f"run={run}"))
+    run_ingest_stream(spark, stream, table, f"{state_dir}/checkpoint", f"{state_dir}/metrics")
     return table.read(spark)

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kredo.functions.time import whole_days
-from kredo.plans.merge import PaymentTable, rows_of_customers, touched_customers
-from kredo.session import new_run_id, table_path
+from kredo.plans.merge import PaymentTable, fresh_state, rows_of_customers, touched_customers
 from kredo.sources.transactions import clean_payments
 from kredo.streaming.ingest import payment_stream
 
@@ -45,7 +44,10 @@ def run_rfm_stream(spark: SparkSession, stream: DataFrame, payments: PaymentTabl
         delta = payments.merge(s, clean_payments(batch), load=f"epoch-{epoch_id}")
         touched = touched_customers(s, payments, delta)
         fresh = rfm_state(rows_of_customers(payments.read(s), touched))
-        fresh.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(result_path)
+        # A customer whose last payment moved to another one gets an empty row, which hides the earlier ones.
+        left = touched.join(fresh, touched[KEY].eqNullSafe(fresh[KEY]), "left").select(
+            touched[KEY], F.coalesce("Frequency", F.lit(0)).alias("Frequency"), "Monetary", "last_time")
+        left.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(result_path)
 
     q = (stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -56,17 +58,20 @@ def read_rfm_result(spark: SparkSession, result_path: str) -> DataFrame:
     """Latest row per customer; Recency against one day after the newest payment of all."""
     rows = spark.read.parquet(result_path)
     w = Window.partitionBy(KEY).orderBy(F.desc("epoch"))
-    latest = rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")
+    latest = rows.withColumn("_r", F.row_number().over(w)).where("_r = 1 and Frequency > 0").drop("_r", "epoch")
     snapshot = latest.select(F.max("last_time") + F.expr("INTERVAL 1 DAY")).scalar()
     return latest.where(F.col(KEY).isNotNull()).select(
         KEY, "last_time", whole_days(snapshot, F.col("last_time")).alias("Recency"), "Frequency", "Monetary")
 
 
-def stream_customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value per customer, maintained from a payment stream."""
-    run = new_run_id()
-    payments = PaymentTable.create_empty(spark, "streamed_rfm_payments")
-    result = table_path(spark, "streams", "customer_rfm", f"run={run}")
-    run_rfm_stream(spark, payment_stream(spark, base_dir, "transactions.parquet"), payments, result,
-                   table_path(spark, "streams", "customer_rfm_checkpoint", f"run={run}"))
-    return read_rfm_result(spark, result)
+def stream_customer_rfm(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Recency, frequency and monetary value per customer, maintained from a payment stream.
+
+    ``state_dir`` holds the payments, the result and the stream's progress; a run that is
+    given the folder of an earlier one goes on where that stopped.
+    """
+    state_dir = state_dir or fresh_state(spark, "streams/customer_rfm")
+    payments = PaymentTable.open(spark, f"{state_dir}/payments")
+    run_rfm_stream(spark, payment_stream(spark, base_dir, "transactions.parquet"), payments,
+                   f"{state_dir}/result", f"{state_dir}/checkpoint")
+    return read_rfm_result(spark, f"{state_dir}/result")
