@@ -8,5 +8,5 @@ SELECT b.*, list_filter([
          CASE WHEN ChannelId <> h THEN 'ChannelId_' || ChannelId END,
          CASE WHEN PricingStrategy <> s THEN 'PricingStrategy_' || PricingStrategy END,
          CASE WHEN CurrencyCode <> u THEN 'CurrencyCode_' || CurrencyCode END,
-         CASE WHEN CountryCode <> c THEN 'CountryCode_' || CountryCode END], x -> x IS NOT NULL) AS indicators
+         CASE WHEN CountryCode <> c THEN 'CountryCode_' || CountryCode END], lambda x: x IS NOT NULL) AS indicators
 FROM q_basic_customer_features b JOIN q_customer_modes m USING (CustomerId), firsts
