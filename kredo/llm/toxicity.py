@@ -4,7 +4,7 @@ One model is learned from toxic texts, one from ordinary texts. Both predict a l
 from the ones before it, so an insult is known in all its inflected forms, and both fall back on
 the same continuation counts where an expression is rare. A text is scored by how much
 more likely the toxic model finds it, per letter, both over the whole text and over its most
-suspicious stretch; a text is toxic if any part of it is.
+suspicious stretch; a text is toxic if any part of it is. The continuation counts cover the whole corpus.
 """
 
 from __future__ import annotations
@@ -59,14 +59,34 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.weights[0] + self.evidence(text) @ self.weights[1:], -30, 30))))
 
 
+@dataclass
+class Backoff:
+    """Continuation counts that both models share, by bucket: of how many distinct contexts letters follow.
+
+    ``follows`` is for the last ``ORDER - 1`` letters of an expression, ``after`` and
+    ``freed`` for those without the very last, and ``ends`` for the very last alone.
+    """
+
+    follows: np.ndarray
+    after: np.ndarray
+    freed: np.ndarray
+    ends: np.ndarray
+
+
+def _runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of all texts, and where a run of ORDER letters starts that lies within one text."""
+    codes = np.concatenate([letters(text) for text in texts] + [np.full(ORDER, SPACE, np.uint64)])
+    between = (codes[:-1] == SPACE) & (codes[1:] == SPACE)
+    return codes, np.flatnonzero(~np.lib.stride_tricks.sliding_window_view(between, ORDER - 1).any(axis=1))
+
+
 def _count(texts: list[str], at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs of ORDER letters, as rows of letters, and how often each occurs."""
-    rows, counts = [], []
+    rows, counts = [np.zeros((0, ORDER), np.uint32)], [np.zeros(0)]
     for start in range(0, len(texts), at_once):
-        codes = np.concatenate([letters(text) for text in texts[start:start + at_once]] + [np.full(ORDER, SPACE)])
-        codes = codes.astype(np.uint64)
-        _, first, count = np.unique(grams(codes, ORDER), return_index=True, return_counts=True)
-        rows.append(np.lib.stride_tricks.sliding_window_view(codes.astype(np.uint32), ORDER)[first])
+        codes, runs = _runs(texts[start:start + at_once])
+        _, first, count = np.unique(grams(codes, ORDER)[runs], return_index=True, return_counts=True)
+        rows.append(np.lib.stride_tricks.sliding_window_view(codes.astype(np.uint32), ORDER)[runs[first]])
         counts.append(count)
     rows = np.concatenate(rows)
     _, first, same = np.unique(_row_grams(rows), return_index=True, return_inverse=True)
@@ -81,30 +101,75 @@ def _row_buckets(rows: np.ndarray) -> np.ndarray:
     return buckets(_row_grams(rows), BITS)
 
 
-def _shared_backoff(rows: np.ndarray) -> np.ndarray:
-    """Kneser-Ney probability of each row's last letter after one letter less of context.
+def expressions(texts: list[str | None]) -> list[np.ndarray]:
+    """Each distinct run of ORDER letters once: the numbers of the run and of its end, and two buckets.
+
+    The end is the run without its first letter. The buckets are those of the end without
+    the last letter, and of the last letter.
+    """
+    codes, runs = _runs(texts)
+    number, first = np.unique(grams(codes, ORDER)[runs], return_index=True)
+    start = runs[first] + 1
+    return [number.view(np.int64), grams(codes, ORDER - 1)[start].view(np.int64),
+            buckets(grams(codes, ORDER - 2)[start], BITS), buckets(grams(codes, 1)[start + ORDER - 2], BITS)]
+
+
+def backoff_of(texts: list[str]) -> Backoff:
+    """Continuation counts of a few texts."""
+    _, end, context, last = expressions(texts)
+    end, first, n = np.unique(end, return_index=True, return_counts=True)
+    total = lambda place, weights: np.bincount(place, weights, 1 << BITS)
+    return Backoff(total(buckets(end.view(np.uint64), BITS), n), total(context[first], n),
+                   total(context[first], np.minimum(n, DISCOUNT)), total(last[first], n))
+
+
+def corpus_backoff(docs: DataFrame, letters_at_once: int = 4_000_000) -> Backoff:
+    """Continuation counts of all texts of ``docs``, whole, labelled or not.
 
-    It rests on the number of distinct contexts an expression follows in either class,
-    and falls back on the same for single letters.
+    Tasks list the distinct expressions of some texts at a time; Spark removes repeats and
+    adds up. The driver gets sums for ``2 ** BITS`` buckets of each kind, however many texts there are.
     """
-    def continuations(part: np.ndarray) -> np.ndarray:
-        return np.bincount(_row_buckets(part), minlength=1 << BITS)
+    names = ["number", "end", "context", "last"]
 
-    short, context, last = rows[:, 1:], rows[:, 1:-1], rows[:, -1:]
-    follows, after = continuations(short)[_row_buckets(short)], continuations(context)[_row_buckets(context)]
-    distinct = np.unique(_row_buckets(short), return_index=True)[1]
-    freed = np.bincount(_row_buckets(context[distinct]), np.minimum(follows[distinct], DISCOUNT),
-                        1 << BITS)[_row_buckets(context)]
-    single = continuations(last)[_row_buckets(last)] / len(rows)
-    return (np.maximum(follows - DISCOUNT, 0) + freed * single) / after
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, size = [], 0
+            for i, value in enumerate(batch.column(0), 1):
+                texts.append(value.as_py() or "")
+                size += len(texts[-1])
+                if size >= letters_at_once or i == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in expressions(texts)], names)
+                    texts, size = [], 0
+
+    found = docs.select("text").mapInArrow(run, "number long, end long, context long, last long").distinct()
+    ends = found.groupBy("end", "context", "last").agg(F.count("*").alias("n"))
+    place = F.shiftrightunsigned("end", 64 - BITS)
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), column.alias("place"))
+                      for kind, column in enumerate((place, F.col("context"), F.col("last")))])
+    sums = (ends.select("n", F.explode(kinds).alias("at")).groupBy("at.kind", "at.place")
+            .agg(F.sum("n").cast("double").alias("n"), F.sum(F.least("n", F.lit(DISCOUNT))).alias("freed")).toArrow())
+    kind, at, n, freed = (sums.column(i).to_numpy() for i in range(4))
+    total = lambda of, weights: np.bincount(at[kind == of], weights[kind == of], 1 << BITS)
+    return Backoff(total(0, n), total(1, n), total(1, freed), total(2, n))
+
+
+def _shared_probability(rows: np.ndarray, backoff: Backoff) -> np.ndarray:
+    """Kneser-Ney probability of each row's last letter after one letter less of context.
+
+    It rests on the number of distinct contexts an expression follows anywhere, and falls
+    back on the same for single letters.
+    """
+    end, context, last = _row_buckets(rows[:, 1:]), _row_buckets(rows[:, 1:-1]), _row_buckets(rows[:, -1:])
+    single = backoff.ends[last] / backoff.ends.sum()
+    return (np.maximum(backoff.follows[end] - DISCOUNT, 0) + backoff.freed[context] * single) / backoff.after[context]
 
 
-def language_models(toxic: list[str], ordinary: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def language_models(toxic: list[str], ordinary: list[str], backoff: Backoff) -> tuple[np.ndarray, np.ndarray]:
     """The tables ``ratio`` and ``context_ratio`` of a :class:`ToxicityModel`."""
     counted = [_count(ordinary), _count(toxic)]
     rows = np.concatenate([rows for rows, _ in counted])
     every = rows[np.unique(_row_buckets(rows), return_index=True)[1]]
-    shared = _shared_backoff(every)
+    shared = _shared_probability(every, backoff)
     place, context = _row_buckets(every), _row_buckets(every[:, :-1])
     log_p, log_rest = [], []
     for rows, count in counted:
@@ -131,9 +196,10 @@ def _fit_weights(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
+def fit(texts: list[str], toxic: list[int], backoff: Backoff | None = None) -> ToxicityModel:
     """Learn from labelled texts: every fifth sets the weights, the others the language models.
 
+    ``backoff`` has the counts of a corpus that holds these texts; without it they are taken from the texts.
     Without texts of both classes to learn from, no text is called toxic.
     """
     labels = np.array(toxic, dtype=np.int64)
@@ -145,7 +211,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     if not all(parts):
         nothing = np.zeros(1 << BITS, np.float32)
         return ToxicityModel(nothing, nothing, np.array([-30.0] + [0.0] * EVIDENCE))
-    model = ToxicityModel(*language_models(*parts), np.zeros(1 + EVIDENCE))
+    model = ToxicityModel(*language_models(*parts, backoff or backoff_of(texts)), np.zeros(1 + EVIDENCE))
     evidence = np.array([model.evidence(text) for text, late in zip(texts, aside) if late])
     model.weights = _fit_weights(evidence, labels[aside])
     return model
@@ -188,13 +254,13 @@ def toxic_documents(spark: SparkSession, sf_dir: str, toxic_texts: int = 2000, o
                     longest: int = 50_000) -> DataFrame:
     """Toxicity of every stored document, learned from a sample of the labelled ones.
 
-    The sample has at most ``toxic_texts`` and ``ordinary_texts`` texts of up to
+    The counts that smooth rare expressions come from all documents. The sample has at most ``toxic_texts`` and ``ordinary_texts`` texts of up to
     ``longest`` characters, none of them from the fifth of all ids that is held out.
     """
     docs = read_table(spark, sf_dir, "documents")
     labels = read_table(spark, sf_dir, "labels").where(~held_out("doc_id", 5, 0))
     sample = training_texts(docs, labels, {1: toxic_texts, 0: ordinary_texts}, longest).toPandas()
     sample = sample.sort_values(["toxic", "doc_id"])
-    model = fit(sample["text"].tolist(), sample["toxic"].tolist())
+    model = fit(sample["text"].tolist(), sample["toxic"].tolist(), corpus_backoff(docs))
     return score_toxicity(docs, model).select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

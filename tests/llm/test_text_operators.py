@@ -146,3 +146,13 @@ def test_toxic_texts_are_told_apart_by_inflected_words():
     assert np.mean([model.score(plain()) < 0.5 for _ in range(50)]) > 0.95
     assert all(0 <= model.score(text) <= 1 for text in (None, "", "a", "\x00", "zyzzk " * 10_000))
     assert toxicity.fit(["a b c"], [0]).score("x") < 0.5
+
+
+def test_backoff_counts_of_a_corpus_do_not_depend_on_its_partitions(spark):
+    texts = [words(seed, 30) for seed in range(40)] + [None, "", "12 %", "a", words(1, 30), words(7, 5000)]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    want = toxicity.backoff_of(texts)
+    for parts in (1, 7):
+        got = toxicity.corpus_backoff(rows.repartition(parts), letters_at_once=500)
+        assert all((getattr(got, name) == getattr(want, name)).all() for name in ("follows", "after", "freed", "ends"))
+    assert toxicity.corpus_backoff(rows.limit(0)).ends.sum() == 0
