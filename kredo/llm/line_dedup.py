@@ -5,10 +5,19 @@ it tells where to cut: a pair of lines that occurs nowhere else, or less often t
 pair beside it, is the edge of a passage. The edges follow the content alone, so a passage is
 cut alike wherever it stands in a document. Chunks that occur more than once are compared
 byte for byte with their first occurrence, which stays; the others are removed.
+
+Copies that share different stretches of a text are cut differently. So what is left is
+searched again for runs of lines with ``LINE_WORDS`` words or more: every shortest such run
+from a line on, and up to a line, is looked up by its rolling hash. Those that overlap side by
+side in the same two documents are joined, compared byte for byte, and removed from the later one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kredo.llm.mixing import word_count
@@ -17,6 +26,7 @@ from kredo.sources.tables import read_table
 
 LINE_WORDS = 50
 KEY = ["doc_id", "version"]
+BASE = 0x9E3779B97F4A7C15
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -84,6 +94,99 @@ def repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS) -> DataFram
     return passages.where("not stays").join(kept, "chunk").where("body = first_body").select(*KEY, "start", "n_lines")
 
 
+def _by_document(spans: DataFrame) -> DataFrame:
+    """All ``spans`` of lines to remove from a document in one row."""
+    return spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_lines")).alias("spans")).withColumnsRenamed(
+        {"doc_id": "of_id", "version": "of_version"})
+
+
+def _is_cut(position: F.Column) -> F.Column:
+    """Whether the line at ``position`` lies in one of the document's ``spans``."""
+    return F.coalesce(F.exists("spans", lambda span: (position >= span.start) & (position < span.start + span.n_lines)),
+                      F.lit(False))
+
+
+def shortest_runs(hashes: np.ndarray, words: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """First line, end and rolling hash of the shortest runs of lines with ``least`` words.
+
+    The lines of several documents follow each other; ``starts`` has where each begins, and the
+    end. From each line with words on there is one run, and up to each one; together they cover
+    every longer run. Runs with a line that has ``least`` words alone are left out.
+    """
+    upto = np.concatenate(([0], np.cumsum(words)))
+    full = np.flatnonzero(words)
+    document = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[full]
+    ends = np.searchsorted(upto, upto[full] + least)
+    begins = np.searchsorted(upto, upto[full + 1] - least, "right") - 1
+    onward, back = ends <= starts[document + 1], begins >= starts[document]
+    runs = np.unique(np.stack([np.append(full[onward], begins[back]), np.append(ends[onward], full[back] + 1)]), axis=1)
+    alone = np.concatenate(([0], np.cumsum(words >= least)))
+    first, end = runs[:, alone[runs[0]] == alone[runs[1]]]
+    powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(len(words), base, np.uint64)), dtype=np.uint64)
+                        for base in (BASE, pow(BASE, -1, 1 << 64)))
+    rolled = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes.view(np.uint64) * powers[:-1], dtype=np.uint64)))
+    return first, end, ((rolled[end] - rolled[first]) * inverses[first]).view(np.int64)
+
+
+def _runs_left(docs: DataFrame, cut: DataFrame, line_words: int) -> DataFrame:
+    """The shortest long runs of the lines that ``cut`` leaves.
+
+    ``start`` and ``end`` count all lines of a document, ``at`` and ``size`` only those left.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = batch.column("left")
+            lines = left.flatten()
+            starts = np.concatenate(([0], np.cumsum(left.value_lengths().to_numpy()))).astype(np.int64)
+            pos, hashes, words = (lines.field(name).to_numpy() for name in ("pos", "line", "words"))
+            first, end, rolled = shortest_runs(hashes, words.astype(np.int64), starts, line_words)
+            of = np.searchsorted(starts, first, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(of)), batch.column("version").take(pa.array(of)),
+                 pa.array(first - starts[of], pa.int32()), pa.array(end - first, pa.int32()),
+                 pa.array(pos[first], pa.int32()), pa.array(pos[end - 1] + 1, pa.int32()), pa.array(rolled)],
+                [*KEY, "at", "size", "start", "end", "run"])
+
+    lines = _keyed(docs).select(*KEY, F.transform("lines", lambda line, i: F.struct(
+        i.alias("pos"), F.xxhash64(line).alias("line"), word_count(line).cast("int").alias("words"))).alias("lines"))
+    left = lines.join(cut, _same_document(lines, cut), "left").select(
+        *KEY, F.filter("lines", lambda line: ~_is_cut(line.pos)).alias("left"))
+    kind = left.schema["doc_id"].dataType.simpleString()
+    return left.mapInArrow(run, f"doc_id {kind}, version long, at int, size int, start int, end int, run long")
+
+
+def repeated_runs(docs: DataFrame, cut: DataFrame, line_words: int = LINE_WORDS) -> DataFrame:
+    """Runs of ``line_words`` words or more that ``cut`` leaves and that stand earlier too: ``(doc_id, version, start, n_lines)``.
+
+    Earlier is a document with a smaller ``doc_id``, or a place before the run in its own.
+    """
+    runs = store(_runs_left(docs, cut, line_words), "line_runs")
+    first = runs.groupBy("run").agg(F.count("*").alias("seen"), F.min(F.struct(*KEY, "at", "start", "end")).alias("first"))
+    source = F.struct("first.doc_id", "first.version")
+    found = runs.join(first.where("seen > 1").drop("seen"), "run").withColumn("source", source).where(
+        ~F.struct(*KEY).eqNullSafe(F.col("source")) | (F.col("first.at") + F.col("size") <= F.col("at")))
+    side = Window.partitionBy(*KEY, "source", "shift").orderBy("at")
+    before = side.rowsBetween(Window.unboundedPreceding, -1)
+    joined = found.withColumn("shift", F.col("at") - F.col("first.at")).withColumn(
+        "apart", F.coalesce(F.col("at") > F.max(F.col("at") + F.col("size")).over(before), F.lit(True)).cast("int")).withColumn(
+        "part", F.sum("apart").over(side))
+    spans = store(joined.groupBy(*KEY, "source", "shift", "part").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.min("first.start").alias("first_start"), F.max("first.end").alias("first_end")).select(
+        F.struct(*KEY, "start", "end").alias("place"),
+        F.struct("source.*", F.col("first_start").alias("start"), F.col("first_end").alias("end")).alias("first")), "repeated_runs")
+    places = spans.select(F.explode(F.array("place", "first")).alias("place")).distinct().select("place", "place.*")
+    places = places.join(cut, _same_document(places, cut), "left").select(
+        "place", "start", "end", "spans", F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))
+    texts = _keyed(docs).drop("document")
+    body = F.array_join(F.filter("lines", lambda _, i: (i >= F.col("start")) & (i < F.col("end")) & ~_is_cut(i)), "\n")
+    bodies = store(texts.join(places, _same_document(texts, places)).select("place", body.alias("body"))
+                   .dropDuplicates(["place"]), "run_texts")
+    firsts = bodies.select(F.col("place").alias("first"), F.col("body").alias("first_body"))
+    return spans.join(bodies, "place").join(firsts, "first").where("body = first_body").select(
+        "place.doc_id", "place.version", "place.start", (F.col("place.end") - F.col("place.start")).alias("n_lines"))
+
+
 def remove_repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_lines`` as a last column.
 
@@ -92,12 +195,11 @@ def remove_repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS) -> D
     returned unchanged. Rows that are equal in ``doc_id`` and ``text`` are one document
     and keep the same text.
     """
-    spans = repeated_passages(docs, line_words).distinct().groupBy(*KEY).agg(
-        F.collect_list(F.struct("start", "n_lines")).alias("spans"))
-    spans = spans.withColumnsRenamed({"doc_id": "of_id", "version": "of_version"})
+    passages = store(repeated_passages(docs, line_words), "repeated_passages")
+    runs = repeated_runs(docs, _by_document(passages), line_words)
+    spans = _by_document(passages.unionByName(runs))
     rows = _keyed(docs)
-    kept = F.filter("lines", lambda _, i: ~F.exists(
-        "spans", lambda span: (i >= span.start) & (i < span.start + span.n_lines)))
+    kept = F.filter("lines", lambda _, i: ~_is_cut(i))
     text = F.when(F.col("spans").isNull(), F.col("document.text")).otherwise(F.array_join(kept, "\n"))
     removed = F.when(F.col("spans").isNull(), F.lit(0)).otherwise(F.size("lines") - F.size(kept))
     joined = rows.join(spans, _same_document(rows, spans), "left").select(

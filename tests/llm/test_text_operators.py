@@ -85,6 +85,25 @@ def test_short_lines_are_a_passage_only_together(spark):
     assert after == {0: texts[0], 1: words(12, 9), 2: texts[2]}
 
 
+def test_copies_that_share_different_stretches_lose_them(spark):
+    lines = [words(100 + i, 20) for i in range(12)]
+    texts = ["\n".join(lines[a:b]) for a, b in ((0, 12), (0, 9), (2, 12), (4, 12), (5, 8), (0, 5))]
+    texts += [words(201, 9) + "\n" + "\n".join(lines[3:7]) + "\n" + words(202, 9)]
+    # Each pair of these lines is in one document more than the pair after it.
+    falling = [words(300 + i, 20) for i in range(6)]
+    texts += ["\n".join([*falling[:n], words(400 + n, 30)]) for n in (6, 5, 4, 3)]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(None, "\n".join(falling[1:5]))]
+    after = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    runs = {}
+    for key, text in after.items():
+        left = text.split("\n")
+        for i in range(len(left) - 2):
+            runs.setdefault(tuple(left[i:i + 3]), set()).add(key)
+    assert all(len(keys) == 1 for keys in runs.values())
+    assert {line for text in after.values() for line in text.split("\n")} - {""} == {line for _, t in rows for line in t.split("\n")}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), None, ("a", "b", None, "tiny")[(i % 50 > 0) * (i % 3) if i % 50 else 3], 0) for i in range(3000)]
     docs = spark.createDataFrame(rows, DOC)
