@@ -28,9 +28,12 @@ HIDDEN = 16
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video select "
+# The head counts as empty: what it may hold is silent or void, and anything else starts the body.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
+SILENT = frozenset("script style noscript template title svg math iframe object canvas audio video select "
                    "textarea".split())
+CODE = frozenset(("script", "style", "iframe"))
+PLAIN = CODE | {"title", "textarea", "noscript"}
 CLOSED_BY = {name: frozenset(others.split()) for name, others in {
     "p": "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
          "section table ul",
@@ -38,6 +41,9 @@ CLOSED_BY = {name: frozenset(others.split()) for name, others in {
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PART = re.compile(r"[a-z]+")
+SCRIPT_PART = re.compile(r"<!--(?!-?>)|-->|<(/?)script(?=[\s/>])[^>]*>?", re.I)
+CLOSING = {name: re.compile(("" if name in PLAIN else "<!--.*?-->|") + rf"(</{name}(?=[\s/>])[^>]*>?)", re.I | re.S)
+           for name in SILENT - {"script"}}
 
 
 @lru_cache(maxsize=1 << 18)
@@ -45,16 +51,41 @@ def _bucket(word: str, size: int) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass")) % size
 
 
+def _end_of_silent(html: str, name: str, start: int) -> int | None:
+    """Where the silent element whose content begins at ``start`` ends, or None if it is never closed.
+
+    Nothing in it is read as a tag but its own closing tag. A script within a comment
+    of a script is part of that comment.
+    """
+    if name != "script":
+        return next((found.end() for found in CLOSING[name].finditer(html, start) if found[1]), None)
+    comment = inner = False
+    for part in SCRIPT_PART.finditer(html, start):
+        if part[1] is None:
+            comment, inner = part[0] != "-->", inner and part[0] != "-->"
+        elif not part[1]:
+            inner = comment
+        elif inner:
+            inner = False
+        else:
+            return part.end()
+    return None
+
+
 def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     """The text blocks of a page: the names above each, its text and how many of its characters are linked.
 
     Names are tags and the words of class, id and role. Tags that are never closed
     end where HTML ends them. White space is one space, and blocks without text are left out.
+    Scripts, styles and frames that are never closed last to the end of the page; of other
+    silent elements without an end only the tag is skipped.
     """
+    html = html or ""
     found: list[tuple[tuple[str, ...], str, int]] = []
     open_tags: list[tuple[str, tuple[str, ...]]] = []
     text: list[str] = []
-    linked, silent, position = 0, "", 0
+    never_closed: set[str] = set()
+    linked, position = 0, 0
 
     def end_block() -> None:
         nonlocal text, linked
@@ -64,18 +95,14 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
             found.append((names, whole, min(linked, len(whole))))
         text, linked = [], 0
 
-    for tag in TAG.finditer(html or ""):
-        if not silent:
-            run = html[position:tag.start()]
-            text.append(run)
-            if any(name == "a" for name, _ in open_tags[-3:]):
-                linked += len(run)
+    while tag := TAG.search(html, position):
+        run = html[position:tag.start()]
+        text.append(run)
+        if any(name == "a" for name, _ in open_tags[-3:]):
+            linked += len(run)
         position = tag.end()
         name = (tag[2] or "").lower()
-        if not name or silent and not (tag[1] and name == silent):
-            continue
-        if silent:
-            silent = ""
+        if not name:
             continue
         if name not in INLINE:
             end_block()
@@ -85,15 +112,20 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
                 del open_tags[depth:]
             continue
         if name in SILENT:
-            silent = name
+            if name in never_closed or name in ("svg", "math") and tag[3].endswith("/"):
+                continue
+            end = _end_of_silent(html, name, position)
+            if end is None:
+                never_closed.add(name)
+                end = len(html) if name in CODE else position
+            position = end
         elif name not in VOID:
             while open_tags and (open_tags[-1][0] in INLINE and name not in INLINE
                                  or name in CLOSED_BY.get(open_tags[-1][0], ())):
                 open_tags.pop()
             words = [word for values in NAMES.findall(tag[3]) for word in PART.findall("".join(values).lower())]
             open_tags.append((name, (name, *words) if name not in INLINE else ()))
-    if not silent:
-        text.append((html or "")[position:])
+    text.append(html[position:])
     end_block()
     return found
 

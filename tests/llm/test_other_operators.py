@@ -68,6 +68,16 @@ def test_main_text_of_pages(spark):
     assert texts[2] == texts[3] == ""
 
 
+@pytest.mark.parametrize("before", [
+    "<script>for(i=0;i<n;i++){f()}</script>", "<script>if (a<b) s = \"it's\"</SCRIPT >", "<style>a::before{content:'<b'}</style>",
+    "<script><!-- w('<script>x</script>') --></script>", "<script><!-- x </script>", "<head><title>T</title><meta charset=x>",
+    "<head><title>T</title></head><body>", "<svg/>", "<svg class='a' />", "<math/>", "<svg><!-- </svg> --><path d='M0'/></svg>",
+    "<select>", "<textarea>a <b</textarea>", "<title>a <b</title>"])
+def test_text_after_silent_elements_stays(before):
+    page = f"{before}<p>First text.</p><script>g()</script><p>Second text.</p>"
+    assert [text for _, text, _ in html_text.blocks(page)] == ["First text.", "Second text."]
+
+
 def test_labeller_learns_by_true_gradients():
     rng = np.random.default_rng(0)
     shapes = (2, html_text.INPUTS, 4 * html_text.HIDDEN), (2, html_text.HIDDEN, 4 * html_text.HIDDEN), (2 * html_text.HIDDEN + 1,)
