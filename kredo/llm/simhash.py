@@ -136,6 +136,17 @@ def similar_fingerprints(distinct: DataFrame, radius: int, tree_size: int = TREE
     return cells.mapInArrow(_link_shards(radius), "one long, other long")
 
 
+def _component_ids(found: DataFrame, radius: int) -> DataFrame:
+    """``(fingerprint, component_id)`` for each distinct fingerprint of ``found``."""
+    distinct = store(found.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct_fingerprints")
+    links = similar_fingerprints(distinct.select("fingerprint"), radius)
+    groups = connected_components(links, "one", "other")
+    member = (distinct.join(groups, distinct.fingerprint == groups.node, "left")
+              .select("fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")))
+    least = member.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    return member.join(least, "component").select("fingerprint", "component_id")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``radius`` bits.
@@ -146,25 +157,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     id get the component of their fingerprint. No further columns are read.
     """
     found = store(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")
-    distinct = store(found.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct_fingerprints")
-    links = similar_fingerprints(distinct.select("fingerprint"), radius)
-    groups = connected_components(links, "one", "other")
-    member = (distinct.join(groups, distinct.fingerprint == groups.node, "left")
-              .select("fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")))
-    least = member.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = member.join(least, "component").select("fingerprint", "component_id")
-    return found.join(named, "fingerprint").select(
+    return found.join(_component_ids(found, radius), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of ``docs`` that stand for their group of near-duplicates: those with the smallest ``doc_id``.
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest ``doc_id``.
 
-    Rows with equal ids count as repeats of one document, of which one row stays.
+    Rows are told apart by id and text, so neither null nor repeated ids join texts that
+    are not alike. A row without an id stands for its group only if all others lack one too.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, radius=radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", digest.alias("digest")))
+    found = store(fingerprints(keyed, "row_key", "text", shingle_words), "fingerprints")
+    kept = _component_ids(found, radius).select(F.col("component_id").alias("kept_key")).distinct()
+    return (keyed.join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
+            .dropDuplicates(["row_key"]).select(docs.columns))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -50,6 +50,19 @@ def test_simhash_groups_match_all_pairs(docs):
     assert simhash.one_of_each_group(docs).count() == len(set(component.values()))
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_each_group_keeps_one_row_whatever_the_ids(spark, broadcast):
+    a, b, c, d, e = (words(seed, 80) for seed in range(500, 505))
+    rows = [(None, a), (None, b), (None, b), (None, None), (None, ""), (7, c), (7, d), (7, d), (8, d), (3, e), (None, e), (7, e)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r["text"] or "", r["doc_id"]) for r in kept) == sorted([("", None), (a, None), (b, None), (c, 7), (d, 7), (e, 3)])
+
+
 def test_tree_links_the_same_points_as_all_pairs():
     rng = np.random.default_rng(0)
     centres = rng.integers(0, 2**63, 12, dtype=np.uint64)
