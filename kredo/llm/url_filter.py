@@ -44,12 +44,19 @@ def longest_rule(host_name: Column, url_path: Column, rules=RULES) -> Column:
 
 
 def _address(url: Column) -> Column:
-    """A URL without scheme and fragment: equal for URLs that always lead to the same page."""
-    return F.concat(host(url), path(url), F.regexp_extract(url, r"(?s)\A[^#?]*(\?[^#]*)", 1))
+    """A URL without scheme and fragment: equal for URLs that always lead to the same page.
+
+    A text without ``://`` is its own address, which no URL with a host shares.
+    """
+    return F.when(url.contains("://"), F.concat(
+        F.lit("://"), host(url), path(url), F.regexp_extract(url, r"(?s)\A[^#?]*(\?[^#]*)", 1))).otherwise(url)
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
-    """``(url, alias)`` for every page that redirects or names a canonical URL in its html."""
+    """``(url, alias)`` for every page that redirects or names a canonical URL in its html.
+
+    A relative link on a page whose own URL has no host leads nowhere and is left out.
+    """
     link = F.regexp_extract("html", r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?\s*canonical\b)[^>]*>""", 0)
     refresh = F.regexp_extract("html", r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?\s*refresh\b)[^>]*>""", 0)
     targets = F.array(F.regexp_extract(link, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1),
@@ -60,7 +67,7 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     return found.where("alias != ''").select("url", F.when(alias.contains("://"), alias)
                                              .when(alias.startswith("//"), F.concat(F.lit("http:"), alias))
                                              .when(alias.startswith("/"), F.concat(site, alias))
-                                             .otherwise(F.concat(folder, alias)).alias("alias"))
+                                             .otherwise(F.concat(folder, alias)).alias("alias")).where(F.col("alias").contains("://"))
 
 
 def alias_verdicts(links: DataFrame, rules=RULES) -> DataFrame:

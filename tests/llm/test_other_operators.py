@@ -99,6 +99,14 @@ def test_labeller_learns_by_true_gradients():
         w[at] = kept
 
 
+def test_pages_without_a_host_share_no_verdict(spark):
+    blocked = '<link rel=canonical href="http://b.net/es/1"><meta http-equiv=refresh content="0; url=/home">'
+    pages = [(1, "page one", blocked), (2, "page two", ""), (3, "", ""), (4, "page one", ""), (5, "b.net/es/1", ""),
+             (6, "page six", '<link rel=canonical href="/home">'), (7, None, blocked)]
+    rows = url_filter.filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"] for r in rows if r["verdict"] == "block"} == {1, 4} and len(rows) == 7
+
+
 def test_url_rules_and_aliases(spark):
     pages = [(1, "http://a.org/x", '<link rel="canonical" href="http://b.net/es/1">'), (2, "https://b.net/es/1#top", ""),
              (3, "http://c.org/", '<meta http-equiv="refresh" content="0; url=http://a.org/x">'), (4, "http://d.org/", None),
