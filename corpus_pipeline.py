@@ -18,8 +18,13 @@ from kredo.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (no text, or no letter in it) and fill missing ``lang`` values."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a letter and fill missing ``lang`` values.
+
+    If no document tells its language, none can be learned and missing values become ``und``.
+    """
+    model = learn_languages(docs)
+    has_letters = F.col("lang_pred") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}")
+    found = identify_languages(docs, model).where(has_letters)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from kredo.llm import fingerprint, language_id, line_dedup, mixing, simhash, toxicity
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
@@ -167,6 +168,13 @@ def test_languages_are_told_apart(docs):
     assert language_id.fit([], []).predict(["abc"])[0] == ["und"]
 
 
+def test_documents_stay_when_none_tells_its_language(spark):
+    texts = ["some words", "Ж", "語 1", "12 %", "", None, "a"]
+    rows = spark.createDataFrame([(i, text, None, "s", 0) for i, text in enumerate(texts)], DOC)
+    kept = corpus_pipeline.known_languages(spark, rows, "").collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {0: "und", 1: "und", 2: "und", 6: "und"}
+
+
 def test_toxic_texts_are_told_apart_by_inflected_words():
     # Made-up insults: a stem that takes any ending.
     rng = random.Random(1)
