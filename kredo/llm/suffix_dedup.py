@@ -10,11 +10,11 @@ merged, which puts equal windows side by side.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kredo.llm.grouped import whole_groups
 from kredo.llm.transform_merge import repeats
@@ -80,50 +80,83 @@ def fragments(data: np.ndarray, ends: np.ndarray, rolling: tuple[_Rolling, _Roll
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Id, version and bytes of every text; rows that are equal in both are one document."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.xxhash64(text).alias("version"), text.cast("binary").alias("text"))
+    """Every row as ``document``, with its id and a version; rows that are equal in both are one document.
+
+    The version is a hash of the text where ids repeat, and else not needed.
+    """
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    version = F.lit(0).cast("long") if unique else F.xxhash64(F.coalesce("text", F.lit("")))
+    return docs.select(F.struct("*").alias("document"), "doc_id", version.alias("version"))
+
+
+def _with_spots(documents: DataFrame, spots: DataFrame, how: str) -> DataFrame:
+    """``documents`` with a list of the rows that ``spots`` has for each of them."""
+    columns = [c for c in spots.columns if c not in KEY]
+    lists = spots.groupBy(*KEY).agg(F.collect_list(F.struct(*columns)).alias("spots"))
+    same = documents.doc_id.eqNullSafe(lists.doc_id) & (documents.version == lists.version)
+    return documents.join(lists, same, how).select(*[documents[c] for c in documents.columns], "spots")
 
 
-def _same_document(left: DataFrame, right: DataFrame) -> F.Column:
-    return left.doc_id.eqNullSafe(right.doc_id) & (left.version == right.version)
+def _texts(batch: pa.RecordBatch) -> list[bytes]:
+    texts = batch.column("document").field("text").cast(pa.binary())
+    return [text or b"" for text in texts.to_pylist()]
+
+
+def _order(batch: pa.RecordBatch) -> np.ndarray:
+    """Place of each row's document in order of id and version; rows of one document have the same."""
+    keys = pa.table({key: batch.column(key) for key in KEY})
+    order = pa.compute.sort_indices(keys, [(key, "ascending") for key in KEY], null_placement="at_start").to_numpy()
+    ordered = keys.take(order).to_pydict()
+    rows = list(zip(*ordered.values()))
+    place = np.empty(len(rows), np.int64)
+    place[order] = np.cumsum([n > 0 and row != rows[n - 1] for n, row in enumerate(rows)])
+    return place
 
 
 def _cut_into_fragments(length: int):
+    """All fragments of the texts; ``copied`` if an equal one stands earlier among the documents at hand.
+
+    Copies need not meet the others with their anchor again, so they get one that spreads them.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = tuple(_Rolling(base, length) for base in BASES)
         for batch in batches:
-            texts = batch.column("text")
-            ends = np.cumsum(pa.compute.binary_length(texts).to_numpy().astype(np.int64))
-            data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+            texts = _texts(batch)
+            ends = np.cumsum([len(text) for text in texts])
+            data, place = np.frombuffer(b"".join(texts), np.uint8), _order(batch)
+            found = []
             for begin in range(0, len(data) - length + 1, BLOCK):
                 part = data[begin:begin + BLOCK + length - 1]
                 inside = ends[np.searchsorted(ends, begin, "right"):np.searchsorted(ends, begin + len(part))]
-                start, windows, anchor, code = fragments(part, inside - begin, rolling, length)
-                of = np.searchsorted(ends, start + begin, "right")
+                start, *others = fragments(part, inside - begin, rolling, length)
+                found.append((start + begin, *others))
+            if found:
+                start, windows, anchor, code = map(np.concatenate, zip(*found))
+                of = np.searchsorted(ends, start, "right")
+                start -= np.append(0, ends)[of]
+                order = np.lexsort((start, place[of], code, anchor))
+                of, start, windows, anchor, code = (column[order] for column in (of, start, windows, anchor, code))
+                here = place[of] << 32 | start
+                new = (np.diff(anchor, prepend=~anchor[:1]) != 0) | (np.diff(code, prepend=~code[:1]) != 0)
+                copied = here > here[new][np.cumsum(new) - 1]
+                anchor = np.where(copied, (here.view(np.uint64) * np.uint64(BASES[0])).view(np.int64), anchor)
                 rows = pa.array(of)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(key).take(rows) for key in KEY]
-                    + [pa.array(start + begin - np.append(0, ends)[of], pa.int32()), pa.array(windows, pa.int32()),
-                       pa.array(anchor), pa.array(code)], [*PLACE, "anchor", "code"])
+                    + [pa.array(start, pa.int32()), pa.array(windows, pa.int32()), pa.array(anchor), pa.array(code),
+                       pa.array(copied)], [*PLACE, "anchor", "code", "copied"])
 
     return run
 
 
-def _at_places(docs: DataFrame, places: DataFrame, run: Callable, schema: str) -> DataFrame:
-    """Read the documents of ``places``, each with its list of ``spots`` there, by ``run``."""
-    lists = places.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("spots"))
-    texts = _keyed(docs)
-    return texts.join(lists, _same_document(texts, lists)).select(*[texts[c] for c in texts.columns], "spots").mapInArrow(run, schema)
-
-
 def _strings(length: int, single: bool):
     """The bytes of each fragment, or with ``single`` a row with two hashes for each of its windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             of, found = [], []
-            for row, (text, spots) in enumerate(zip(batch.column("text").to_pylist(), batch.column("spots").to_pylist())):
+            for row, (text, spots) in enumerate(zip(_texts(batch), batch.column("spots").to_pylist())):
                 for spot in spots:
                     start, windows = spot["start"], spot["windows"]
                     if single:
@@ -165,47 +198,45 @@ def _merge(length: int):
     return run
 
 
-def _copies(found: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """What is covered because an equal fragment stands earlier, and the first of all equal fragments.
+def _repeated(found: DataFrame) -> DataFrame:
+    """The fragments that count: later copies (``copied``), and the first of each kind where an anchor has several ``kinds``.
 
-    The firsts are those whose anchor other fragments have too; ``kinds`` is their number.
+    One shuffle by anchor brings fragments together. Most copies of a frequent one have been found before it.
     """
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("seen"), (F.min("code") != F.max("code")).alias("differ"))
-    repeated = store(found.join(anchors.where("seen > 1").drop("seen"), "anchor"), "repeated_fragments")
-    firsts = store(repeated.groupBy("anchor", "code").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*PLACE)).alias("first"), F.first("differ").alias("differ")), "first_fragments")
-    copies = repeated.join(firsts.where("copies > 1").select("anchor", "code", "first"), ["anchor", "code"]).where(
-        F.struct(*PLACE) != F.col("first"))
-    kinds = firsts.where("differ").groupBy("anchor").agg(F.count("*").alias("kinds"))
-    return (copies.select(*KEY, "start", (F.col("start") + F.col("windows") + length - 1).alias("end")),
-            firsts.where("differ").join(kinds, "anchor").select("anchor", "first.*", "kinds"))
-
-
-def repeated_strings(docs: DataFrame, length: int = LENGTH, crowd: int = 100_000) -> DataFrame:
+    group = Window.partitionBy("anchor")
+    before = F.lag("code").over(group.orderBy("code", *PLACE))
+    marked = found.withColumn("first", ~F.coalesce(before == F.col("code"), F.lit(False)))
+    counted = marked.withColumn("kinds", F.count_if("first").over(group)).withColumn("copied", F.col("copied") | ~F.col("first"))
+    return counted.where("copied or kinds > 1").select(*PLACE, "anchor", "kinds", "copied")
+
+
+def repeated_strings(documents: DataFrame, length: int = LENGTH, crowd: int = 100_000) -> DataFrame:
     """All stretches of bytes to remove: ``(doc_id, version, start, end)``, which may overlap.
 
     An anchor with more than ``crowd`` different fragments would make one task's merge too large:
     the windows of those fragments are compared one by one, by their hashes, across all tasks.
     """
-    key = docs.schema["doc_id"].dataType.simpleString()
+    key = documents.schema["doc_id"].dataType.simpleString()
     place = f"doc_id {key}, version long, start int, windows int, anchor long"
-    found = store(_keyed(docs).mapInArrow(_cut_into_fragments(length), f"{place}, code long"), "text_fragments")
-    covered, firsts = _copies(found, length)
-    firsts = store(firsts, "fragments_to_merge")
-    strings = _at_places(docs, firsts.where(F.col("kinds") <= crowd), _strings(length, False), f"{place}, string binary")
+    found = documents.mapInArrow(_cut_into_fragments(length), f"{place}, code long, copied boolean")
+    found = store(_repeated(found), "repeated_fragments")
+    firsts = found.where("not copied").drop("copied")
+    strings = _with_spots(documents, firsts.where(F.col("kinds") <= crowd), "inner").mapInArrow(
+        _strings(length, False), f"{place}, string binary")
     merged = strings.repartition("anchor").dropDuplicates([*PLACE, "anchor"]).sortWithinPartitions("anchor", *PLACE).mapInArrow(
         _merge(length), f"doc_id {key}, version long, start int, end int")
+    copies = found.where("copied")
     crowded = firsts.where(F.col("kinds") > crowd)
     if not crowded.isEmpty():
-        windows = _at_places(docs, crowded, _strings(length, True), f"{place}, code long")
-        covered = covered.unionByName(_copies(store(windows, "single_windows"), length)[0])
-    return covered.unionByName(merged)
+        windows = _with_spots(documents, crowded, "inner").mapInArrow(_strings(length, True), f"{place}, code long")
+        copies = copies.unionByName(_repeated(windows.distinct().withColumn("copied", F.lit(False))).where("copied"))
+    return copies.select(*KEY, "start", (F.col("start") + F.col("windows") + length - 1).alias("end")).unionByName(merged)
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed = [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+        for text, spans in zip(_texts(batch), batch.column("spots").to_pylist()):
             runs: list[list[int]] = []
             for start, end in sorted((span["start"], span["end"]) for span in spans or ()):
                 if runs and start <= runs[-1][1]:
@@ -230,11 +261,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, crowd: int =
     hash, and rows that are equal in id and text are one document. Columns that are named
     ``kept`` or ``removed`` are replaced.
     """
-    spans = repeated_strings(docs, length, crowd).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64(text).alias("version"), text.cast("binary").alias("text"))
-    joined = rows.join(spans, _same_document(rows, spans), "left").select("document", "text", "spans")
-    kind = docs.select(F.struct("*").alias("document")).schema["document"].dataType.simpleString()
+    documents = _keyed(docs)
+    joined = _with_spots(documents, repeated_strings(documents, length, crowd), "left")
+    kind = documents.schema["document"].dataType.simpleString()
     found = joined.mapInArrow(_kept, f"document {kind}, kept binary, removed array<struct<start: int, end: int>>")
     return found.select(F.col("document").withField("kept", F.col("kept")).withField("removed", F.col("removed")).alias("document")
                         ).select("document.*")
