@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kredo.sources.tables import read_table
 
 PATH_SIZE, WORD_SIZE = 384, 64
+PATH_NAMES = 128  # names farther above a block would weigh less than a millionth
 INPUTS = PATH_SIZE + WORD_SIZE + 4
 HIDDEN = 16
 
@@ -38,7 +40,9 @@ CLOSED_BY = {name: frozenset(others.split()) for name, others in {
     "p": "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
          "section table ul",
     "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th tr", "th": "td th tr", "option": "option"}.items()}
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A quote holds a value together only right after an equals sign. A tag without an end lasts to the end of the page.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+                 r"""((?:=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)|[^>])*+)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PART = re.compile(r"[a-z]+")
 SCRIPT_PART = re.compile(r"<!--(?!-?>)|-->|<(/?)script(?=[\s/>])[^>]*>?", re.I)
@@ -84,6 +88,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     found: list[tuple[tuple[str, ...], str, int]] = []
     open_tags: list[tuple[str, tuple[str, ...]]] = []
     text: list[str] = []
+    open_names: Counter[str] = Counter()
     never_closed: set[str] = set()
     linked, position = 0, 0
 
@@ -91,8 +96,12 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal text, linked
         whole = " ".join(unescape("".join(text)).split())
         if whole:
-            names = tuple(name for _, above in open_tags for name in above)
-            found.append((names, whole, min(linked, len(whole))))
+            names: list[str] = []
+            for _, above in reversed(open_tags):
+                names += reversed(above)
+                if len(names) >= PATH_NAMES:
+                    break
+            found.append((tuple(names[PATH_NAMES - 1::-1]), whole, min(linked, len(whole))))
         text, linked = [], 0
 
     while tag := TAG.search(html, position):
@@ -107,9 +116,10 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
         if name not in INLINE:
             end_block()
         if tag[1]:
-            depth = next((n for n in range(len(open_tags) - 1, -1, -1) if open_tags[n][0] == name), None)
-            if depth is not None and (name not in INLINE or len(open_tags) - depth < 4):
-                del open_tags[depth:]
+            nearest = len(open_tags) - 3 if name in INLINE else 0 if open_names[name] else len(open_tags)
+            depth = next((n for n in range(len(open_tags) - 1, max(nearest, 0) - 1, -1) if open_tags[n][0] == name), None)
+            while depth is not None and len(open_tags) > depth:
+                open_names[open_tags.pop()[0]] -= 1
             continue
         if name in SILENT:
             if name in never_closed or name in ("svg", "math") and tag[3].endswith("/"):
@@ -122,9 +132,10 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
         elif name not in VOID:
             while open_tags and (open_tags[-1][0] in INLINE and name not in INLINE
                                  or name in CLOSED_BY.get(open_tags[-1][0], ())):
-                open_tags.pop()
+                open_names[open_tags.pop()[0]] -= 1
             words = [word for values in NAMES.findall(tag[3]) for word in PART.findall("".join(values).lower())]
             open_tags.append((name, (name, *words) if name not in INLINE else ()))
+            open_names[name] += 1
     text.append(html[position:])
     end_block()
     return found
