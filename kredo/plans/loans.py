@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kredo.functions.time import whole_days
-from kredo.operators import aggregate as agg
+from kredo.functions.search import with_count_upto
+from kredo.operators.running import features_at
 from kredo.plans.features import KEY, NEED_RFM, RFM_COLUMNS, TIME
+from kredo.session import materialize
 from kredo.sources.labels import load_risk_labels
 from kredo.sources.sinks import store
 from kredo.sources.tables import read_table
@@ -17,18 +18,25 @@ FEATURES = [c for c in RFM_COLUMNS if c != KEY]
 CUTOFFS = list(range(5, 101, 5))
 
 
-def features_until(payments: DataFrame, keys: list[str], until: str) -> DataFrame:
-    """RFM features per group of ``keys``; Recency counts whole days from the last payment to ``until``."""
-    grouped = agg.with_time_features(payments).groupBy(*keys).agg(
-        *agg.behaviour_aggs(), F.max(TIME).alias("_last"), *agg.mode_aggs())
-    return grouped.withColumn("Recency", whole_days(F.col(until), F.col("_last"))).select(*keys, *FEATURES)
-
-
 def closed_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loans whose outcome is known."""
     return read_table(spark, base_dir, "loans").where("defaulted is not null")
 
 
+def features_before(payments: DataFrame, times: DataFrame, until: str) -> DataFrame:
+    """RFM features of customers as known at each of their own ``times`` (``CustomerId``, ``until``).
+
+    Only earlier payments count. Each meets its customer's times once, as a sorted list, and
+    belongs to the first that comes after it.
+    """
+    times = store(times.where(F.col(KEY).isNotNull()).select(KEY, until).distinct(), "feature_times")
+    lists = times.groupBy(KEY).agg(F.sort_array(F.collect_list(until)).alias("_times"))
+    longest = times.groupBy(KEY).count().agg(F.max("count")).first()[0] or 0
+    met = with_count_upto(payments.join(lists, KEY), "_passed", "_times", TIME, longest)
+    leading = met.withColumn(until, F.get("_times", F.col("_passed"))).where(F.col(until).isNotNull()).drop("_times", "_passed")
+    return features_at(materialize(leading), times, until)
+
+
 def loan_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each closed loan with its borrower's features as known when it was issued, and if it defaulted.
 
@@ -37,28 +45,27 @@ def loan_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     loans = closed_loans(spark, base_dir).where(F.col(KEY).isNotNull())
     payments = load_payments(spark, base_dir, needed=NEED_RFM).where(F.col(TIME).isNotNull())
-    earlier = payments.join(loans.select(KEY, "loan_id", "issued_at"), KEY).where(F.col(TIME) < F.col("issued_at"))
-    known = features_until(earlier, ["loan_id", "issued_at"], "issued_at").drop("issued_at")
-    fill = {"Value_sum": 0.0, "Frequency": 0, **dict.fromkeys(agg.MODE_COLUMNS, "MISSING")}
-    joined = loans.join(known, "loan_id", "left").fillna(fill)
-    return store(joined.select("loan_id", KEY, "issued_at", *FEATURES, F.col("defaulted").cast("int").alias("defaulted")),
-                 "loan_training_set")
+    known = features_before(payments, loans, "issued_at")
+    return store(loans.join(known, [KEY, "issued_at"]).select(
+        "loan_id", KEY, "issued_at", *FEATURES, F.col("defaulted").cast("int").alias("defaulted")), "loan_training_set")
 
 
 def customer_feature_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer features as of the end of each week that has a payment.
 
-    A payment counts in every snapshot after it. It is repeated for them within its own
-    task, where partial aggregation leaves one row per customer and snapshot to shuffle.
+    Payments are grouped by customer and week; the weeks merge into the history.
     """
-    payments = load_payments(spark, base_dir, needed=NEED_RFM).where(F.col(TIME).isNotNull())
     day = F.to_date(TIME)
     monday_after = F.date_add(day, 7 - F.weekday(day)).cast("timestamp_ntz")
-    weeks = [row[0] for row in payments.select(monday_after).distinct().orderBy(monday_after).collect()]
-    ends = F.array(*[F.lit(str(week)).cast("timestamp_ntz") for week in weeks]).cast("array<timestamp_ntz>")
-    later = payments.where(F.col(KEY).isNotNull()).withColumn(
-        "snapshot", F.explode(F.filter(ends, lambda end: end > F.col(TIME))))
-    return store(features_until(later, ["snapshot", KEY], "snapshot"), "customer_feature_history")
+    payments = materialize(load_payments(spark, base_dir, needed=NEED_RFM).where(F.col(TIME).isNotNull())
+                           .withColumn("snapshot", monday_after))
+    weeks = payments.select("snapshot").distinct()
+    known = payments.where(F.col(KEY).isNotNull())
+    first = known.groupBy(KEY).agg(F.min("snapshot").alias("first"))
+    ends = weeks.agg(F.sort_array(F.collect_list("snapshot")).alias("ends"))
+    points = first.withColumn("ends", ends.scalar()).select(
+        KEY, F.explode(F.filter("ends", lambda end: end >= F.col("first"))).alias("snapshot"))
+    return store(features_at(known, points, "snapshot").select("snapshot", KEY, *FEATURES), "customer_feature_history")
 
 
 def proxy_label_check(spark: SparkSession, base_dir: str) -> DataFrame:
