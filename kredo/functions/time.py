@@ -52,3 +52,8 @@ def whole_days(later: str | Column, earlier: str | Column) -> Column:
     no midnight counting is involved.
     """
     return F.extract(F.lit("DAY"), col(later) - col(earlier)).cast("bigint")
+
+
+def seconds_between(earlier: str | Column, later: str | Column) -> Column:
+    """Whole seconds from one TIMESTAMP_NTZ to another, by the clock as written."""
+    return (col(later) - col(earlier)).cast("interval second").cast("bigint")

@@ -85,15 +85,24 @@ def valid_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.where(F.col("score").between(0, 1)).distinct()
 
 
+def loan_scores(spark: SparkSession, base_dir: str, loans: DataFrame) -> DataFrame:
+    """Each of ``loans`` with the latest score per model that its customer had when it was issued.
+
+    Of several scores with one time the highest counts.
+    """
+    return (loans.join(valid_scores(spark, base_dir), KEY).where("scored_at <= issued_at")
+            .groupBy("model", "loan_id", KEY, "issued_at", "principal", "defaulted")
+            .agg(F.max(F.struct("scored_at", "score")).alias("latest"))
+            .select("model", *loans.columns, "latest.score"))
+
+
 def approval_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model and score cutoff, how many loans would be approved and how many of those defaulted.
 
     A loan has the latest score its customer had when it was issued. Loans are first
     counted by the lowest cutoff that approves them; only those counts meet the cutoffs.
     """
-    scored = (closed_loans(spark, base_dir).join(valid_scores(spark, base_dir), KEY).where("scored_at <= issued_at")
-              .groupBy("model", "loan_id").agg(F.max_by("score", "scored_at").alias("score"),
-                                               F.first("defaulted").alias("defaulted"), F.first("principal").alias("principal")))
+    scored = loan_scores(spark, base_dir, closed_loans(spark, base_dir))
     cutoffs = F.array(*map(F.lit, CUTOFFS))
     lowest = F.array_min(F.filter(cutoffs, lambda cutoff: F.col("score") < cutoff / 100))
     lost = F.when(F.col("defaulted"), F.nanvl("principal", F.lit(None)))
