@@ -1,12 +1,5 @@
 """Keeping the processed payments and the customer features current.
 
-The processed payments table is append-only: the first load and every later
-delivery are a folder of their own, none are rewritten. A delivery adds only
-rows whose payment is new, or whose batch number is smaller than the one
-stored; reading the table resolves each payment to its first delivery. Because
-the rule is "smallest batch number wins", merging a delivery twice, or
-re-running a merge that stopped midway, ends in the same table.
-
 Customer features follow incrementally: each stored version names the loads it
 holds, and the next one applies all others. Only customers those loads touched
 are re-aggregated; every other customer keeps its stored state, and Recency is
@@ -18,84 +11,15 @@ from what is stored; without one, each run starts a table of its own.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kredo.operators import aggregate as agg
 from kredo.plans.features import KEY, RFM_COLUMNS, TIME
 from kredo.session import is_stored, new_run_id, table_path
-from kredo.sources.tables import TRANSACTION_SCHEMA
-from kredo.sources.transactions import batch_number, first_delivery, load_payments
-
-log = logging.getLogger("kredo")
-
-
-# Schema of the stored processed payments, with the partition column of each load.
-PAYMENT_TABLE_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.TimestampNTZType() if f.name == TIME else f.dataType)
-     for f in TRANSACTION_SCHEMA.fields] + [T.StructField("load", T.StringType())]
-)
-
-
-class PaymentTable:
-    """An append-only processed payments table with one folder per load."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, payments: Callable[[], DataFrame] | None = None) -> "PaymentTable":
-        """The table at ``path``. If its first load was never completed, that is written now.
-
-        ``payments`` gives the rows of the first load; without it the table starts empty.
-        Rows that a stopped first load left behind are copies, which reading resolves.
-        """
-        table = cls(path)
-        if not is_stored(spark, f"{path}/load=base"):
-            empty = PAYMENT_TABLE_SCHEMA.fields[:-1]
-            table._append(payments() if payments else spark.createDataFrame([], T.StructType(empty)), "base")
-        return table
-
-    def _append(self, rows: DataFrame, load: str) -> None:
-        rows.write.mode("append").parquet(f"{self.path}/load={load}")
-
-    def loads(self, spark: SparkSession) -> list[str]:
-        """Names of the loads that hold rows, one per delivery."""
-        return [r["load"] for r in self.raw(spark).select("load").distinct().collect()]
-
-    def raw(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(PAYMENT_TABLE_SCHEMA).parquet(self.path)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The resolved table: one row per TransactionId, its first delivery."""
-        return first_delivery(self.raw(spark)).drop("load")
-
-    def merge(self, spark: SparkSession, delivery: DataFrame, load: str | None = None) -> DataFrame:
-        """Merge cleaned delivery rows in place; returns the rows that were added.
-
-        Only the key and batch of the stored payments that the delivery names are
-        grouped, so a merge costs what the delivery costs, beside one narrow scan.
-        """
-        cols = delivery.columns
-        cand = first_delivery(delivery).withColumn("_b", batch_number())
-        named = self.raw(spark).join(cand.select("TransactionId"), "TransactionId", "left_semi")
-        stored = named.groupBy("TransactionId").agg(F.min(batch_number()).alias("_sb"))
-        joined = cand.join(stored, "TransactionId", "left")
-        wins = joined.where(F.col("_sb").isNull() | (F.col("_b") < F.col("_sb"))).select(*cols)
-        # Same batch number as the stored row: keep it only if it is not a copy
-        # of a stored row, and let the read-time ordering choose between them.
-        ties = joined.where(F.col("_b") == F.col("_sb")).select(*cols)
-        tie_rows = self.raw(spark).select(*cols).join(ties.select("TransactionId"), "TransactionId", "left_semi")
-        delta = wins.unionByName(ties.subtract(tie_rows))
-        load = load or f"delivery-{new_run_id()}"
-        self._append(delta, load)
-        added = self.raw(spark).where(F.col("load") == load).drop("load")
-        log.info("merged delivery %s into %s", load, self.path)
-        return added
+from kredo.sources.payment_table import PAYMENT_COLUMNS, PaymentTable
+from kredo.sources.sinks import store
+from kredo.sources.transactions import load_payments
 
 
 def merged_payments(spark: SparkSession, base_dir: str, state_dir: str) -> PaymentTable:
@@ -105,6 +29,13 @@ def merged_payments(spark: SparkSession, base_dir: str, state_dir: str) -> Payme
     return table
 
 
+def payment_table_compaction(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the next delivery into the stored payments and rewrite them with one row per payment."""
+    table = merged_payments(spark, base_dir, state_dir or fresh_state(spark, "compacted_payments"))
+    table.compact(spark)
+    return table.raw(spark).select(*PAYMENT_COLUMNS)
+
+
 def fresh_state(spark: SparkSession, name: str) -> str:
     """A new state folder, for a run that was given none."""
     return table_path(spark, name, f"run={new_run_id()}")
@@ -164,7 +95,7 @@ class FeatureTable:
     def _updated(self, spark: SparkSession, payments: PaymentTable, delta: DataFrame) -> DataFrame:
         """The state with the customers that ``delta`` touched aggregated anew."""
         touched = touched_customers(spark, payments, delta)
-        fresh = feature_state(rows_of_customers(payments.read(spark), touched))
+        fresh = feature_state(payments.of_customers(spark, touched))
         old = self.state(spark)
         return old.join(touched, old[KEY].eqNullSafe(touched[KEY]), "left_anti").unionByName(fresh)
 
@@ -175,18 +106,8 @@ def touched_customers(spark: SparkSession, payments: PaymentTable, delta: DataFr
     payment to another customer). The null key counts as a customer here,
     because its payments take part in the recency snapshot."""
     ids = delta.select("TransactionId")
-    stored = payments.raw(spark).join(ids, "TransactionId", "left_semi").select(KEY)
-    return delta.select(KEY).unionByName(stored).distinct()
-
-
-def rows_of_customers(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Payments of the given customers (null-safe on the key).
-
-    Adaptive execution picks the join by the measured size of the key set, and splits
-    a hot customer's partition if the payments have to be shuffled.
-    """
-    keys = customers.select(KEY).distinct()
-    return payments.join(keys, payments[KEY].eqNullSafe(keys[KEY]), "left_semi")
+    stored = payments.raw(spark).select("TransactionId", KEY).join(ids, "TransactionId", "left_semi").select(KEY)
+    return store(delta.select(KEY).unionByName(stored).distinct(), "touched_customers")
 
 
 def customer_features_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

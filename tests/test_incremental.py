@@ -158,3 +158,24 @@ def test_streams_resume_after_a_stop_inside_a_batch(spark, tmp_path, monkeypatch
               PaymentTable.open(spark, str(tmp_path / "ingest/payments")).read(spark).collect()}
     assert owners == {"TransactionId_1": "b", "TransactionId_2": "c"}
     assert sorted(r["rows_in"] for r in read_ingest_metrics(spark, str(tmp_path / "ingest/metrics")).collect()) == [1, 2]
+
+
+def test_compaction_keeps_what_readers_find(spark, odd, tmp_path):
+    table = PaymentTable.open(spark, f"{tmp_path}/payments", lambda: clean_payments(read_transactions(spark, odd)))
+    incoming = clean_payments(read_transactions(spark, odd, "transactions_incoming"))
+    half = F.crc32(F.col("TransactionId")) % 2
+    table.merge(spark, incoming.where(half == 0))
+    before = table.read(spark).toPandas()
+    table.compact(spark)
+    assert table.raw(spark).count() == len(before)
+    assert_same(table.read(spark).toPandas(), before)
+    again = PaymentTable.open(spark, f"{tmp_path}/payments")
+    again.merge(spark, incoming)
+    again.compact(spark)
+    assert_same(again.read(spark).toPandas(), clean_payments(_both(spark, odd)).toPandas())
+
+
+def test_merges_and_reads_do_not_shuffle_stored_payments(spark, odd, tmp_path):
+    table = PaymentTable.open(spark, f"{tmp_path}/payments", lambda: clean_payments(read_transactions(spark, odd)))
+    plan = table.read(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
