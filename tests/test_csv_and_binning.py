@@ -118,3 +118,30 @@ def test_export_ingest_keeps_first_delivery(spark, odd):
     for tid, (_, typed) in best.items():
         assert got[tid]["BatchId"] == typed["BatchId"]
         assert got[tid]["CustomerId"] == typed["CustomerId"]
+
+
+def test_csv_files_split_anywhere_give_the_same_rows(spark, tmp_path):
+    """One made-up file with line breaks in quoted text, read in splits of a few hundred bytes."""
+    import csv
+    import random
+
+    from kredo.sources.csv_files import load_csv_folder
+    from kredo.sources.tables import TRANSACTION_COLUMNS
+
+    chance = random.Random(5)
+    texts = ["tv", "a,b", 'say "x"', "two\nlines", 'a\n\n"\nb', " padded ", "a\r\nb", "é", "NA"]
+    rows = [[f"T{n}", "B", *chance.choices(texts, k=4), "256", "P", "I", chance.choice(texts), "C", "1.5", "2", "t", "2", "0"]
+            for n in range(400)]
+    with open(tmp_path / "payments.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\r\n").writerows([TRANSACTION_COLUMNS, *rows])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        found = {row["TransactionId"]: row for row in load_csv_folder(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(found) == 400
+    for row in rows:
+        assert [found[row[0]][c] for c in TRANSACTION_COLUMNS[2:6]] == [None if text == "NA" else text for text in row[2:6]]
+        assert found[row[0]]["ProductCategory"] == (None if row[9] == "NA" else row[9]) and found[row[0]]["Amount"] == 1.5
