@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -223,12 +225,20 @@ def held_out(doc_id: str, folds: int, fold: int) -> F.Column:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, per_class: dict[int, int], longest: int) -> DataFrame:
-    """A bounded sample of labelled texts: so many of each class, chosen by a hash of their ids."""
-    rank = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    """A bounded sample of labelled texts: so many of each class, those with the smallest hashes of their ids.
+
+    Only hashes below a bound are ranked. It comes from the size of the class and leaves about
+    a fifth more texts than wanted, so no task ranks a whole class.
+    """
+    number = F.xxhash64("doc_id")
+    rank = Window.partitionBy("toxic").orderBy(number, "doc_id")
     most = F.element_at(F.create_map(*[F.lit(x) for pair in per_class.items() for x in pair]), F.col("toxic"))
     lengths = docs.select("doc_id", F.length("text").alias("n")).where(F.col("n") <= longest)
-    chosen = (labels.where(F.col("toxic").isin(*per_class)).select("doc_id", "toxic").join(lengths, "doc_id")
-              .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= max(per_class.values()))
+    usable = store(labels.where(F.col("toxic").isin(*per_class)).select("doc_id", "toxic").join(lengths, "doc_id"), "labelled_lengths")
+    sizes = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
+    bounds = {value: min(2**63 - 1, int(2**64 * (1.2 * per_class[value] + 100) / size) - 2**63) for value, size in sizes.items()}
+    low = reduce(or_, [(F.col("toxic") == value) & (number <= bound) for value, bound in bounds.items()], F.lit(False))
+    chosen = (usable.where(low).withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= max(per_class.values()))
               .where(F.col("rank") <= most).select("doc_id", "toxic"))
     return docs.select("doc_id", "text").join(store(chosen, "toxicity_sample"), "doc_id")
 
