@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kredo.functions.quantiles import exact_quantiles
+from kredo.functions.search import with_count_upto
 
 BIN_SCHEMA = "feature string, bin int, lower double, upper double, n bigint, events bigint, k int"
 
@@ -134,13 +135,11 @@ def fit_monotonic_bins(df: DataFrame, columns: list[str], label: str, max_bins:
             # fine bins between consecutive edges scores every k in one pass, since
             # each k's bins are unions of consecutive fine bins.
             fine = {c: sorted({e for k in ks for e in cand[(c, k)]}) for c in many}
-            x = F.col("x")
-            fine_bin = F.lit(None).cast("int")
-            for c in many:
-                fine_bin = F.when(F.col("feature") == F.lit(c), _bin_of(x, fine[c])).otherwise(fine_bin)
+            edges_of = spark.createDataFrame([(c, fine[c]) for c in many], "feature string, _edges array<double>")
+            placed = with_count_upto(vc.where("x is not null").join(F.broadcast(edges_of), "feature"), "_below", "_edges", "x",
+                                     max(map(len, fine.values())), strict=True)
             scored = (
-                vc.where(F.col("feature").isin(many) & x.isNotNull())
-                .groupBy("feature", fine_bin.alias("fine"))
+                placed.groupBy("feature", (F.col("_below") + 1).alias("fine"))
                 .agg(F.sum("n").alias("n"), F.sum("events").alias("events"))
                 .collect()
             )

@@ -16,6 +16,7 @@ from kredo.sources.transactions import load_payments
 
 FEATURES = [c for c in RFM_COLUMNS if c != KEY]
 CUTOFFS = list(range(5, 101, 5))
+SCORE_RANGES = 4096
 
 
 def closed_loans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,9 +134,15 @@ def model_scores_drift(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("old").alias("n_previous"), F.sum("new").alias("n_latest"),
         (F.sum(F.col("score") * F.col("old")) / F.sum("old")).alias("mean_previous"),
         (F.sum(F.col("score") * F.col("new")) / F.sum("new")).alias("mean_latest"))
-    upto = Window.partitionBy("model").orderBy("score")
-    running = counts.select("model", "score", "old", "new", F.sum("old").over(upto).alias("old_upto"),
-                            F.sum("new").over(upto).alias("new_upto")).join(totals, "model")
+    # Running totals: first over ranges of the score, then over the scores of each range.
+    ranged = counts.withColumn("range", F.floor(F.col("score") * SCORE_RANGES))
+    before = Window.partitionBy("model").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("model", "range").agg(F.sum("old").alias("old"), F.sum("new").alias("new")).select(
+        "model", "range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("old", "new")])
+    upto = Window.partitionBy("model", "range").orderBy("score")
+    running = ranged.join(starts, ["model", "range"]).select(
+        "model", "score", "old", "new", *[(F.col(f"{c}_before") + F.sum(c).over(upto)).alias(f"{c}_upto") for c in ("old", "new")]
+    ).join(totals, "model")
     tenths = [F.min(F.when(F.col("old_upto") * 10 >= F.col("n_previous") * j, F.col("score"))) for j in range(1, 10)]
     gap = F.abs(F.col("old_upto") / F.col("n_previous") - F.col("new_upto") / F.col("n_latest"))
     shape = running.groupBy("model").agg(F.max(gap).alias("ks"), F.array_distinct(F.array(*tenths)).alias("edges"))

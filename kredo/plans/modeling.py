@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kredo.operators import hypothesis, model as mdl, segment
-from kredo.operators.aggregate import rfm_metrics as rfm_metrics_of
-from kredo.plans.features import KEY, NEED_RFM, NEED_VALUE_TIME, RFM_CATEGORICAL, RFM_NUMERIC, rfm_features
+from kredo.operators.aggregate import customer_recency, rfm_metrics as rfm_metrics_of
+from kredo.plans.features import (KEY, NEED_RFM, NEED_TIME, NEED_VALUE_TIME, RFM_CATEGORICAL, RFM_NUMERIC, attach_labels,
+                                  rfm_features)
 from kredo.plans.loans import loan_training_set
 from kredo.plans.merge import customer_features_upsert
 from kredo.plans.preprocess import LABEL, WoePreprocessor, labelled, validated
 from kredo.session import is_stored, materialize, new_run_id, table_path
+from kredo.sources.labels import load_risk_labels
 from kredo.sources.sinks import store
 from kredo.sources.transactions import load_payments
 
@@ -66,7 +68,8 @@ def proxy_labelled_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train or test side per labelled customer, by a seeded hash of its key."""
-    return mdl.train_test_split(labelled(spark, base_dir).select(KEY)).select(KEY, "split")
+    customers = load_payments(spark, base_dir, needed=[KEY]).select(KEY).distinct()
+    return mdl.train_test_split(attach_labels(customers, load_risk_labels(spark, base_dir))).select(KEY, "split")
 
 
 METRICS_SCHEMA = ("model string, n long, accuracy double, precision double, recall double, f1 double, roc_auc double, "
@@ -133,7 +136,8 @@ def train_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics of a stand-in score (Recency over its maximum) against the supplied label."""
-    f = labelled(spark, base_dir).where(F.col("Recency").isNotNull())
+    recency = customer_recency(load_payments(spark, base_dir, needed=NEED_TIME)).where(F.col("Recency").isNotNull())
+    f = materialize(attach_labels(recency, load_risk_labels(spark, base_dir)))
     top = f.select(F.max("Recency")).scalar()
     scored = f.select(F.try_divide(F.col("Recency").cast("double"), top).alias("score"), F.col(LABEL))
     return mdl.classification_metrics(scored, label=LABEL)

@@ -16,9 +16,10 @@ from kredo.operators import encode, impute
 from kredo.operators.binning import BinningModel, fit_monotonic_bins
 from kredo.operators.woe import (WOE_COLUMNS, WoeModel, category_long, information_value,
                                  label_counts, look_up, woe_fit_table, woe_from_counts)
-from kredo.plans.features import (KEY, NEED_RFM, RFM_CATEGORICAL, RFM_NUMERIC, labelled_features,
+from kredo.plans.features import (KEY, NEED_RFM, RFM_CATEGORICAL, RFM_NUMERIC, attach_labels, labelled_features,
                                   rfm_features)
 from kredo.session import materialize, new_run_id, table_path
+from kredo.sources.labels import load_risk_labels
 from kredo.sources.sinks import store
 from kredo.sources.transactions import load_payments
 
@@ -199,8 +200,6 @@ def onehot_ignore_unknown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labelled_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    from kredo.sources.labels import load_risk_labels
-
     return load_risk_labels(spark, base_dir).select(KEY)
 
 
@@ -212,8 +211,8 @@ def woe_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def woe_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     """All customers with each category replaced by its fitted WoE."""
-    model, _ = WoeModel.fit(validated(labelled(spark, base_dir), LABEL), RFM_CATEGORICAL, LABEL)
-    f = rfm_features(load_payments(spark, base_dir, needed=NEED_RFM))
+    f = materialize(rfm_features(load_payments(spark, base_dir, needed=NEED_RFM)))
+    model, _ = WoeModel.fit(validated(attach_labels(f, load_risk_labels(spark, base_dir)), LABEL), RFM_CATEGORICAL, LABEL)
     return model.transform(f.select(KEY, *RFM_NUMERIC, *RFM_CATEGORICAL))
 
 
