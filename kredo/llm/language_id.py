@@ -109,10 +109,10 @@ def learn_languages(docs: DataFrame, per_language: int = 150, longest: int = 50_
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, at_once: int = 256) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` as last columns; only ``text`` is read.
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", at_once: int = 256) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` as last columns; only the column ``text`` is read.
 
-    Null texts and texts without letters are ``und``.
+    Null texts and texts without letters are ``und``. Columns of ``docs`` with one of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = docs.drop("lang_pred", "score").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
@@ -121,7 +121,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, at_once: int = 256
         for whole in batches:
             for start in range(0, whole.num_rows, at_once):
                 batch = whole.slice(start, at_once)
-                names, scores = shared.value.predict(batch.column("text").to_pylist())
+                names, scores = shared.value.predict(batch.column(text).to_pylist())
                 kept = [name for name in batch.schema.names if name not in ("lang_pred", "score")]
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(name) for name in kept], pa.array(names, pa.string()), pa.array(scores)],

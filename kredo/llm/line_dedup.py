@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from kredo.llm.mixing import word_count
 from kredo.sources.sinks import store
@@ -35,16 +35,20 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
 
 
-def _same_document(left: DataFrame, right: DataFrame) -> F.Column:
+def _same_document(left: DataFrame, right: DataFrame) -> Column:
     return left.doc_id.eqNullSafe(right.of_id) & (left.version == right.of_version)
 
 
 def line_hashes(docs: DataFrame, line_words: int = LINE_WORDS) -> DataFrame:
-    """One row per line: its hash, the rolling hash with the next line, and if it may be long enough alone."""
+    """One row per line: its hash, the rolling hash with the next line, and if it may be long enough alone.
+
+    A document's last line is paired with the document itself, which is a pair found nowhere else.
+    """
     hashed = _keyed(docs).select(*KEY, "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
     rows = F.transform("hashes", lambda own, i: F.struct(
         own.alias("line"),
-        F.when(i + 1 < F.size("hashes"), F.xxhash64(own, F.get("hashes", i + 1))).alias("pair"),
+        F.when(i + 1 < F.size("hashes"), F.xxhash64(own, F.get("hashes", i + 1)))
+        .otherwise(F.xxhash64(own, "version", "doc_id")).alias("pair"),
         (F.length(F.get("lines", i)) >= 2 * line_words - 1).alias("long")))
     return hashed.select(*KEY, F.posexplode(rows).alias("pos", "row")).select(*KEY, "pos", "row.*")
 
@@ -54,7 +58,7 @@ def chunks(hashes: DataFrame) -> DataFrame:
 
     A long line is a passage by itself too, as it may stand alone elsewhere.
     """
-    repeated = (hashes.where("pair is not null").groupBy("pair").agg(F.count("*").alias("seen"))
+    repeated = (hashes.groupBy("pair").agg(F.count("*").alias("seen"))
                 .where("seen > 1").withColumnRenamed("pair", "of_pair"))
     counted = hashes.join(repeated, F.col("pair") == F.col("of_pair"), "left").withColumn(
         "seen", F.coalesce("seen", F.lit(1))).dropDuplicates([*KEY, "pos"])
@@ -95,15 +99,25 @@ def repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS) -> DataFram
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    """All ``spans`` of lines to remove from a document in one row."""
-    return spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_lines")).alias("spans")).withColumnsRenamed(
+    """All lines to remove from a document in one row, as ``spans`` in order that neither overlap nor touch."""
+    order = Window.partitionBy(*KEY).orderBy("start")
+    end = F.col("start") + F.col("n_lines")
+    apart = F.coalesce(F.col("start") > F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    merged = spans.withColumn("apart", apart.cast("int")).withColumn("part", F.sum("apart").over(order)).groupBy(
+        *KEY, "part").agg(F.min("start").alias("start"), F.max(end).alias("end"))
+    return merged.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")).withColumnsRenamed(
         {"doc_id": "of_id", "version": "of_version"})
 
 
-def _is_cut(position: F.Column) -> F.Column:
-    """Whether the line at ``position`` lies in one of the document's ``spans``."""
-    return F.coalesce(F.exists("spans", lambda span: (position >= span.start) & (position < span.start + span.n_lines)),
-                      F.lit(False))
+def _lines_left(start: Column | int, end: Column) -> Column:
+    """Positions of the lines from ``start`` up to ``end`` that lie in none of the document's ``spans``."""
+    none = F.array().cast("array<int>")
+    within = lambda first, last: F.when(first < last, F.sequence(first, last - 1)).otherwise(none)
+    start = F.lit(start) if isinstance(start, int) else start
+    met = F.filter(F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")),
+                   lambda span: (span.start < end) & (span.end > start))
+    cut = F.flatten(F.transform(met, lambda span: F.sequence(F.greatest(span.start, start), F.least(span.end, end) - 1)))
+    return F.array_except(within(start, end), cut)
 
 
 def shortest_runs(hashes: np.ndarray, words: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -150,7 +164,7 @@ def _runs_left(docs: DataFrame, cut: DataFrame, line_words: int) -> DataFrame:
     lines = _keyed(docs).select(*KEY, F.transform("lines", lambda line, i: F.struct(
         i.alias("pos"), F.xxhash64(line).alias("line"), word_count(line).cast("int").alias("words"))).alias("lines"))
     left = lines.join(cut, _same_document(lines, cut), "left").select(
-        *KEY, F.filter("lines", lambda line: ~_is_cut(line.pos)).alias("left"))
+        *KEY, F.transform(_lines_left(0, F.size("lines")), lambda pos: F.get("lines", pos)).alias("left"))
     kind = left.schema["doc_id"].dataType.simpleString()
     return left.mapInArrow(run, f"doc_id {kind}, version long, at int, size int, start int, end int, run long")
 
@@ -177,9 +191,10 @@ def repeated_runs(docs: DataFrame, cut: DataFrame, line_words: int = LINE_WORDS)
         F.struct("source.*", F.col("first_start").alias("start"), F.col("first_end").alias("end")).alias("first")), "repeated_runs")
     places = spans.select(F.explode(F.array("place", "first")).alias("place")).distinct().select("place", "place.*")
     places = places.join(cut, _same_document(places, cut), "left").select(
-        "place", "start", "end", "spans", F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))
+        "place", _lines_left(F.col("start"), F.col("end")).alias("left"),
+        F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))
     texts = _keyed(docs).drop("document")
-    body = F.array_join(F.filter("lines", lambda _, i: (i >= F.col("start")) & (i < F.col("end")) & ~_is_cut(i)), "\n")
+    body = F.array_join(F.transform("left", lambda pos: F.get("lines", pos)), "\n")
     bodies = store(texts.join(places, _same_document(texts, places)).select("place", body.alias("body"))
                    .dropDuplicates(["place"]), "run_texts")
     firsts = bodies.select(F.col("place").alias("first"), F.col("body").alias("first_body"))
@@ -187,27 +202,31 @@ def repeated_runs(docs: DataFrame, cut: DataFrame, line_words: int = LINE_WORDS)
         "place.doc_id", "place.version", "place.start", (F.col("place.end") - F.col("place.start")).alias("n_lines"))
 
 
-def remove_repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and ``removed_lines`` as a last column.
+def cut_repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS) -> DataFrame:
+    """Every row of ``docs`` as ``document``, its ``text`` without repeated passages, and ``removed_lines``.
 
-    Every row stays, with its other columns as they are; a text that was nothing but
-    copies becomes empty. Texts without repeated passages, null ones included, are
-    returned unchanged. Rows that are equal in ``doc_id`` and ``text`` are one document
-    and keep the same text.
+    A text that was nothing but copies becomes empty. Texts without repeated passages, null
+    ones included, are returned unchanged. Rows that are equal in ``doc_id`` and ``text`` are
+    one document and keep the same text. Other columns may have any name and stay as they are.
     """
     passages = store(repeated_passages(docs, line_words), "repeated_passages")
     runs = repeated_runs(docs, _by_document(passages), line_words)
     spans = _by_document(passages.unionByName(runs))
     rows = _keyed(docs)
-    kept = F.filter("lines", lambda _, i: ~_is_cut(i))
-    text = F.when(F.col("spans").isNull(), F.col("document.text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("spans").isNull(), F.lit(0)).otherwise(F.size("lines") - F.size(kept))
-    joined = rows.join(spans, _same_document(rows, spans), "left").select(
-        F.col("document").withField("text", text).alias("document"), removed.alias("removed_lines"))
-    return joined.select("document.*", "removed_lines")
+    left = rows.join(spans, _same_document(rows, spans), "left").select(
+        "document", "spans", "lines", F.when(F.col("spans").isNotNull(), _lines_left(0, F.size("lines"))).alias("left"))
+    kept = F.array_join(F.transform("left", lambda pos: F.get("lines", pos)), "\n")
+    text = F.when(F.col("left").isNull(), F.col("document.text")).otherwise(kept)
+    return left.select(F.col("document").withField("text", text).alias("document"),
+                       F.coalesce(F.size("lines") - F.size("left"), F.lit(0)).alias("removed_lines"))
+
+
+def remove_repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and nothing else changed; see ``cut_repeated_passages``."""
+    return cut_repeated_passages(docs, line_words).select("document.*")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored document without the passages that an earlier document already has."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return remove_repeated_passages(docs)
+    return cut_repeated_passages(docs).select("document.*", "removed_lines")

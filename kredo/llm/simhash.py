@@ -166,13 +166,15 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
 
     Rows are told apart by id and text, so neither null nor repeated ids join texts that
     are not alike. A row without an id stands for its group only if all others lack one too.
+    Further columns may have any name and stay as they are.
     """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", digest.alias("digest")))
+    key = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", digest.alias("digest"))
+    keyed = docs.select(F.struct("*").alias("document"), "text", key.alias("row_key"))
     found = store(fingerprints(keyed, "row_key", "text", shingle_words), "fingerprints")
     kept = _component_ids(found, radius).select(F.col("component_id").alias("kept_key")).distinct()
     return (keyed.join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
-            .dropDuplicates(["row_key"]).select(docs.columns))
+            .drop("text").dropDuplicates(["row_key"]).select("document.*"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
