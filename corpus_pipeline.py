@@ -23,14 +23,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     If no document tells its language, none can be learned and missing values become ``und``.
     """
     model = learn_languages(docs)
-    has_letters = F.col("lang_pred") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}")
-    found = identify_languages(docs, model).where(has_letters)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    has_letters = F.col("lang_pred") != UNKNOWN if model.languages else F.col("own_text").rlike(r"\p{L}")
+    own = docs.toDF(*[f"own_{name}" for name in docs.columns])
+    found = identify_languages(own, model, text="own_text").where(has_letters)
+    return found.withColumn("own_lang", F.coalesce("own_lang", "lang_pred")).select(own.columns).toDF(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document already has; every document stays."""
-    return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
