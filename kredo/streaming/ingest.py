@@ -32,6 +32,12 @@ def payment_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.par
     return reader.parquet(source_dir)
 
 
+def delivery_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One stored payment table of a data folder as a stream, be it a single file or a folder of files."""
+    # As a pattern: a stream takes a plain path for a folder, and finds no table that is one file.
+    return spark.readStream.schema(TRANSACTION_SCHEMA).parquet(f"{base_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
 def run_ingest_stream(spark: SparkSession, stream: DataFrame, table: PaymentTable, checkpoint: str,
                       metrics_path: str) -> None:
     """Consume everything available, merging each micro-batch into ``table``."""
@@ -63,6 +69,6 @@ def stream_ingest_transactions(spark: SparkSession, base_dir: str, state_dir: st
     """
     state_dir = state_dir or fresh_state(spark, "streams/ingest")
     table = PaymentTable.open(spark, f"{state_dir}/payments")
-    stream = payment_stream(spark, base_dir, "transactions_incoming.parquet")
+    stream = delivery_stream(spark, base_dir, "transactions_incoming")
     run_ingest_stream(spark, stream, table, f"{state_dir}/checkpoint", f"{state_dir}/metrics")
     return table.read(spark)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kredo.functions.time import whole_days
 from kredo.plans.merge import PaymentTable, fresh_state, touched_customers
 from kredo.sources.transactions import clean_payments
-from kredo.streaming.ingest import payment_stream
+from kredo.streaming.ingest import delivery_stream
 
 KEY = "CustomerId"
 
@@ -72,6 +72,6 @@ def stream_customer_rfm(spark: SparkSession, base_dir: str, state_dir: str | Non
     """
     state_dir = state_dir or fresh_state(spark, "streams/customer_rfm")
     payments = PaymentTable.open(spark, f"{state_dir}/payments")
-    run_rfm_stream(spark, payment_stream(spark, base_dir, "transactions.parquet"), payments,
+    run_rfm_stream(spark, delivery_stream(spark, base_dir, "transactions"), payments,
                    f"{state_dir}/result", f"{state_dir}/checkpoint")
     return read_rfm_result(spark, f"{state_dir}/result")

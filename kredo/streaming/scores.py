@@ -16,7 +16,7 @@ from kredo.plans.merge import FeatureTable, PaymentTable, features_from_state, f
 from kredo.plans.modeling import best_model, scores_of
 from kredo.session import is_stored, new_run_id
 from kredo.sources.transactions import clean_payments, load_payments
-from kredo.streaming.ingest import payment_stream
+from kredo.streaming.ingest import delivery_stream
 
 
 class ScoreTable:
@@ -66,6 +66,6 @@ def stream_customer_scores(spark: SparkSession, base_dir: str, state_dir: str |
     features.update(spark, payments)
     if scores.read(spark) is None:
         scores.replace(scores_of(features_from_state(features.state(spark)), *best))
-    run_score_stream(spark, payment_stream(spark, base_dir, "transactions_incoming.parquet"), payments, features, scores, best,
+    run_score_stream(spark, delivery_stream(spark, base_dir, "transactions_incoming"), payments, features, scores, best,
                      f"{state_dir}/checkpoint")
     return scores.read(spark)

@@ -12,8 +12,8 @@ from kredo.plans.features import RFM_COLUMNS, rfm_features
 from kredo.plans.merge import FeatureTable, PaymentTable, customer_features_upsert, merge_incoming_transactions
 from kredo.sources.tables import TRANSACTION_SCHEMA, read_transactions
 from kredo.sources.transactions import clean_payments
-from kredo.streaming.ingest import payment_stream, read_ingest_metrics, run_ingest_stream
-from kredo.streaming.rfm import read_rfm_result, run_rfm_stream
+from kredo.streaming.ingest import payment_stream, read_ingest_metrics, run_ingest_stream, stream_ingest_transactions
+from kredo.streaming.rfm import read_rfm_result, run_rfm_stream, stream_customer_rfm
 from oracle import assert_same
 
 
@@ -108,6 +108,12 @@ def test_stream_rfm_counts_repeats_once(spark, odd):
     assert_same(got, want)
 
 
+@pytest.mark.parametrize("job, name", [(stream_customer_rfm, "transactions"), (stream_ingest_transactions, "transactions_incoming")])
+def test_streams_read_a_table_stored_as_a_folder(spark, odd, tmp_path, job, name):
+    read_transactions(spark, odd, name).repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same(job(spark, str(tmp_path)).toPandas(), job(spark, odd).toPandas())
+
+
 class Stopped(Exception):
     """Ends a micro-batch early, as a lost process would."""
 
