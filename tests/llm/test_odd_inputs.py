@@ -47,12 +47,11 @@ def test_few_unrelated_vectors_meet():
     aside = draw.normal(size=units.shape)
     aside -= (aside * units).sum(axis=1, keepdims=True) * units
     near = 0.93 * units + np.sqrt(1 - 0.93**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
-    for count, share in (10_000, 0.01), (1_000_000, 0.002), (100_000_000, 0.001):
-        settings = embedding_dedup.LatticeTables.for_vectors(count)
-        cells, near_cells = settings.cells(units), settings.cells(near)
-        meet = lambda a, b: np.mean([np.isin(x, y).any() for x, y in zip(a, b)])
-        assert meet(cells, near_cells) > 0.98 and np.mean(
-            [meet(cells, np.roll(cells, k, axis=0)) for k in range(1, 6)]) < share
+    settings = embedding_dedup.LatticeTables()
+    cells, near_cells = settings.cells(units), settings.cells(near)
+    meet = lambda a, b: np.mean([np.isin(x, y).any() for x, y in zip(a, b)])
+    assert meet(cells, near_cells) > 0.98 and np.mean(
+        [meet(cells, np.roll(cells, k, axis=0)) for k in range(1, 6)]) < 0.001
 
 
 def test_vectors_of_another_length_link_with_nothing(spark):
