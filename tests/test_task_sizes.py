@@ -23,3 +23,7 @@ def _plan(df) -> str:
 def test_whole_rows_are_compared_in_small_tasks(spark, odd, tasks):
     plan = _plan(transactions.deduplicate_transactions(spark, odd))
     assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan and plan.count("Exchange") == 1
+
+
+def test_ingest_writes_in_small_tasks(spark, odd, tasks):
+    assert len(transactions.ingest_transactions(spark, odd).inputFiles()) > 8
