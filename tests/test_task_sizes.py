@@ -27,3 +27,11 @@ def test_whole_rows_are_compared_in_small_tasks(spark, odd, tasks):
 
 def test_ingest_writes_in_small_tasks(spark, odd, tasks):
     assert len(transactions.ingest_transactions(spark, odd).inputFiles()) > 8
+
+
+@pytest.mark.parametrize("needed", [
+    ["ProductCategory"],
+])
+def test_payments_are_resolved_in_small_tasks(spark, odd, tasks, needed):
+    plan = _plan(transactions.load_payments(spark, odd, needed=needed))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan and plan.count("Exchange") == 1
