@@ -34,6 +34,7 @@ def test_ingest_writes_in_small_tasks(spark, odd, tasks):
     ["ProviderId", "ProductCategory", "ChannelId", "PricingStrategy"],
     ["ProductId", "FraudResult"],
     ["CustomerId", "TransactionStartTime", "Value"],
+    ["AccountId", "CustomerId"],
 ])
 def test_payments_are_resolved_in_small_tasks(spark, odd, tasks, needed):
     plan = _plan(transactions.load_payments(spark, odd, needed=needed))
