@@ -19,12 +19,19 @@ from kredo.plans.features import KEY, RFM_COLUMNS, TIME
 from kredo.session import is_stored, new_run_id, table_path
 from kredo.sources.payment_table import PAYMENT_COLUMNS, PaymentTable
 from kredo.sources.sinks import store
-from kredo.sources.transactions import load_payments
+from kredo.sources.tables import read_transactions
+from kredo.sources.transactions import load_payments, task_count
+
+
+def stored_payments(spark: SparkSession, base_dir: str, state_dir: str) -> PaymentTable:
+    """The payments stored below ``state_dir``, which start with those of the data folder."""
+    return PaymentTable.open(spark, f"{state_dir}/payments", lambda: load_payments(spark, base_dir),
+                             task_count(read_transactions(spark, base_dir)))
 
 
 def merged_payments(spark: SparkSession, base_dir: str, state_dir: str) -> PaymentTable:
     """The payments stored below ``state_dir`` with the next delivery merged into them."""
-    table = PaymentTable.open(spark, f"{state_dir}/payments", lambda: load_payments(spark, base_dir))
+    table = stored_payments(spark, base_dir, state_dir)
     table.merge(spark, load_payments(spark, base_dir, "transactions_incoming"))
     return table
 
@@ -114,7 +121,7 @@ def customer_features_upsert(spark: SparkSession, base_dir: str, state_dir: str
     """Stored RFM features brought up to date with the next delivery."""
     state_dir = state_dir or fresh_state(spark, "customer_state")
     features = FeatureTable(f"{state_dir}/features")
-    payments = PaymentTable.open(spark, f"{state_dir}/payments", lambda: load_payments(spark, base_dir))
+    payments = stored_payments(spark, base_dir, state_dir)
     features.update(spark, payments)
     features.update(spark, merged_payments(spark, base_dir, state_dir))
     return features_from_state(features.state(spark))

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from kredo.session import is_stored, new_run_id
 from kredo.sources.sinks import store
 from kredo.sources.tables import TRANSACTION_SCHEMA
-from kredo.sources.transactions import TIE_ORDER, TIME_TEXT, batch_number, first_delivery
+from kredo.sources.transactions import TIE_ORDER, TIME_TEXT, batch_number, first_delivery, task_count
 
 log = logging.getLogger("kredo")
 
@@ -39,15 +39,18 @@ class PaymentTable:
         self.path = path
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, payments: Callable[[], DataFrame] | None = None) -> PaymentTable:
+    def open(cls, spark: SparkSession, path: str, payments: Callable[[], DataFrame] | None = None,
+             buckets: int | None = None) -> PaymentTable:
         """The table at ``path``. If its first load was never completed, that is written now.
 
         ``payments`` gives the rows of the first load; without it the table starts empty.
+        They go into ``buckets`` buckets, by default as many as the session has shuffle partitions.
         """
         table = cls(path)
         if table._current(spark) is None:
             rows = payments() if payments else spark.createDataFrame([], T.StructType(PAYMENT_FIELDS))
-            table._rewrite(spark, rows.select(*PAYMENT_COLUMNS, F.xxhash64(*PAYMENT_COLUMNS).alias("row_hash"), F.lit("base").alias("load")))
+            table._rewrite(spark, rows.select(*PAYMENT_COLUMNS, F.xxhash64(*PAYMENT_COLUMNS).alias("row_hash"), F.lit("base").alias("load")),
+                           buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         return table
 
     def _current(self, spark: SparkSession) -> Row | None:
@@ -56,10 +59,10 @@ class PaymentTable:
             return None
         return spark.read.schema("version int, folder string, buckets int").parquet(f"{self.path}/log").orderBy(F.desc("version")).first()
 
-    def _rewrite(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Store ``rows`` as the table's next version, with as many buckets as the session has shuffle partitions."""
+    def _rewrite(self, spark: SparkSession, rows: DataFrame, buckets: int) -> None:
+        """Store ``rows`` as the table's next version."""
         last = self._current(spark)
-        entry = (last["version"] + 1 if last else 0, f"payments_{new_run_id()}", int(spark.conf.get("spark.sql.shuffle.partitions")))
+        entry = (last["version"] + 1 if last else 0, f"payments_{new_run_id()}", buckets)
         self._append(spark, Row("version", "folder", "buckets")(*entry), rows)
         spark.createDataFrame([entry], "version int, folder string, buckets int").coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
@@ -111,8 +114,11 @@ class PaymentTable:
         """Rewrite the table with one row per payment: the one that reading chose before.
 
         The old folder stays. A run that stops before the log names the new folder changes nothing.
+        The buckets stay as they are, so that nothing is shuffled, until they hold twice what a task should sort.
         """
-        self._rewrite(spark, first_delivery(self.raw(spark), TIE_ORDER))
+        rows, buckets = self.raw(spark), self._current(spark)["buckets"]
+        wanted = task_count(rows)
+        self._rewrite(spark, first_delivery(rows, TIE_ORDER), wanted if wanted > 2 * buckets else buckets)
         log.info("compacted %s", self.path)
 
     def of_customers(self, spark: SparkSession, customers: DataFrame, key: str = "CustomerId") -> DataFrame:

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kredo.plans.merge import FeatureTable, PaymentTable, features_from_state, fresh_state
+from kredo.plans.merge import FeatureTable, PaymentTable, features_from_state, fresh_state, stored_payments
 from kredo.plans.modeling import best_model, scores_of
 from kredo.session import is_stored, new_run_id
-from kredo.sources.transactions import clean_payments, load_payments
+from kredo.sources.transactions import clean_payments
 from kredo.streaming.ingest import delivery_stream
 
 
@@ -61,7 +61,7 @@ def stream_customer_scores(spark: SparkSession, base_dir: str, state_dir: str |
     """
     best = best_model(spark, base_dir)
     state_dir = state_dir or fresh_state(spark, "streams/customer_scores")
-    payments = PaymentTable.open(spark, f"{state_dir}/payments", lambda: load_payments(spark, base_dir))
+    payments = stored_payments(spark, base_dir, state_dir)
     features, scores = FeatureTable(f"{state_dir}/features"), ScoreTable(f"{state_dir}/scores")
     features.update(spark, payments)
     if scores.read(spark) is None:

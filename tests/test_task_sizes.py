@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from kredo.plans.merge import merged_payments
 from kredo.sources import transactions
 from kredo.sources.tables import read_transactions
 
@@ -39,3 +40,10 @@ def test_ingest_writes_in_small_tasks(spark, odd, tasks):
 def test_payments_are_resolved_in_small_tasks(spark, odd, tasks, needed):
     plan = _plan(transactions.load_payments(spark, odd, needed=needed))
     assert f", {tasks}), REPARTITION_BY_NUM" in plan and plan.count("Exchange") == 1
+
+
+def test_stored_payments_have_small_buckets(spark, odd, tasks, tmp_path):
+    table = merged_payments(spark, odd, str(tmp_path))
+    assert table._current(spark)["buckets"] == tasks
+    table.compact(spark)
+    assert table._current(spark)["buckets"] == tasks
