@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kredo.operators import aggregate as agg
-from kredo.plans.features import KEY, RFM_COLUMNS, TIME
+from kredo.plans.features import KEY, NEED_RFM, RFM_COLUMNS, TIME
 from kredo.session import is_stored, new_run_id, table_path
 from kredo.sources.payment_table import PAYMENT_COLUMNS, PaymentTable
 from kredo.sources.sinks import store
@@ -55,9 +55,13 @@ def merge_incoming_transactions(spark: SparkSession, base_dir: str, state_dir: s
 
 # ---- incremental customer features -------------------------------------------------
 
-def feature_state(payments: DataFrame) -> DataFrame:
-    """Per customer (null key kept, for the snapshot): statistics, modes and last time."""
-    return (agg.with_time_features(payments).groupBy(KEY)
+def feature_state(payments: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per customer (null key kept, for the snapshot): statistics, modes and last time.
+
+    ``payments`` are resolved from those of ``stored``.
+    """
+    dealt = agg.by_customer(payments.select(*NEED_RFM), stored)
+    return (agg.with_time_features(dealt).groupBy(KEY)
             .agg(*agg.behaviour_aggs(), F.max(TIME).alias("last_time"), *agg.mode_aggs()))
 
 
@@ -92,7 +96,7 @@ class FeatureTable:
         pending = [load for load in payments.loads(spark) if load not in known]
         if log and not pending:
             return
-        state = feature_state(payments.read(spark)) if not log else self._updated(
+        state = feature_state(payments.read(spark), payments.raw(spark)) if not log else self._updated(
             spark, payments, payments.raw(spark).where(F.col("load").isin(pending)))
         version, folder = (log[0]["version"] + 1 if log else 0), f"state-{new_run_id()}"
         state.write.parquet(f"{self.path}/{folder}")
@@ -102,9 +106,10 @@ class FeatureTable:
     def _updated(self, spark: SparkSession, payments: PaymentTable, delta: DataFrame) -> DataFrame:
         """The state with the customers that ``delta`` touched aggregated anew."""
         touched = touched_customers(spark, payments, delta)
-        fresh = feature_state(payments.of_customers(spark, touched))
-        old = self.state(spark)
-        return old.join(touched, old[KEY].eqNullSafe(touched[KEY]), "left_anti").unionByName(fresh)
+        # Customers are chosen after the aggregation, so that one row of each is moved for it and not all payments.
+        fresh, old = feature_state(payments.naming(spark, touched), payments.raw(spark)), self.state(spark)
+        same = lambda state: state[KEY].eqNullSafe(touched[KEY])
+        return old.join(touched, same(old), "left_anti").unionByName(fresh.join(touched, same(fresh), "left_semi"))
 
 
 def touched_customers(spark: SparkSession, payments: PaymentTable, delta: DataFrame) -> DataFrame:

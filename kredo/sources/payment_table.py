@@ -121,14 +121,12 @@ class PaymentTable:
         self._rewrite(spark, first_delivery(rows, TIE_ORDER), wanted if wanted > 2 * buckets else buckets)
         log.info("compacted %s", self.path)
 
-    def of_customers(self, spark: SparkSession, customers: DataFrame, key: str = "CustomerId") -> DataFrame:
-        """Resolved payments of the given customers, null-safe on the key.
+    def naming(self, spark: SparkSession, customers: DataFrame, key: str = "CustomerId") -> DataFrame:
+        """Resolved payments of which any stored version names one of the given customers, null-safe on the key.
 
-        First come the identifiers of all payments that ever named such a customer, from two
-        columns; only those payments are resolved.
+        First come the identifiers of these payments, from two columns; only they are resolved.
+        A payment that was moved may belong to another customer.
         """
-        wanted = store(customers.select(F.col(key).alias("_wanted")).distinct(), "wanted_customers")
-        same = F.col(key).eqNullSafe(F.col("_wanted"))
-        ids = self.raw(spark).select(KEY, key).join(wanted, same, "left_semi").select(KEY)
-        rows = self.raw(spark).drop("load", "row_hash").join(ids, KEY, "left_semi")
-        return first_delivery(rows).join(wanted, same, "left_semi")
+        wanted = customers.select(F.col(key).alias("_wanted"))
+        ids = self.raw(spark).select(KEY, key).join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi").select(KEY)
+        return first_delivery(self.raw(spark).drop("load", "row_hash").join(ids, KEY, "left_semi"))

@@ -43,7 +43,7 @@ def run_rfm_stream(spark: SparkSession, stream: DataFrame, payments: PaymentTabl
         s = batch.sparkSession
         delta = payments.merge(s, clean_payments(batch), load=f"epoch-{epoch_id}")
         touched = touched_customers(s, payments, delta)
-        fresh = rfm_state(payments.of_customers(s, touched))
+        fresh = rfm_state(payments.naming(s, touched))
         # A customer whose last payment moved to another one gets an empty row, which hides the earlier ones.
         left = touched.join(fresh, touched[KEY].eqNullSafe(fresh[KEY]), "left").select(
             touched[KEY], F.coalesce("Frequency", F.lit(0)).alias("Frequency"), "Monetary", "last_time")

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from kredo.plans.merge import merged_payments
+from pyspark.sql import functions as F
+
+from kredo.operators.aggregate import by_customer
+from kredo.plans.features import rfm_features
+from kredo.plans.merge import feature_state, merged_payments
 from kredo.sources import transactions
 from kredo.sources.tables import read_transactions
 
@@ -47,3 +51,25 @@ def test_stored_payments_have_small_buckets(spark, odd, tasks, tmp_path):
     assert table._current(spark)["buckets"] == tasks
     table.compact(spark)
     assert table._current(spark)["buckets"] == tasks
+
+
+def test_one_task_meets_all_payments_of_most_customers(spark, monkeypatch):
+    monkeypatch.setattr(transactions, "ROWS_PER_TASK", 100)
+    customer = F.when(F.col("id") < 1000, "large").when(F.col("id") >= 1500, F.concat(F.lit("c"), F.col("id") % 100))
+    payments = spark.range(2500).select(F.concat(F.lit("p"), "id").alias("TransactionId"), customer.alias("CustomerId"))
+    dealt = by_customer(payments, payments)
+    met = dealt.select("CustomerId", F.spark_partition_id().alias("task")).distinct().groupBy("CustomerId").count()
+    tasks = {row["CustomerId"]: row["count"] for row in met.collect()}
+    assert dealt.count() == 2500 and tasks.pop("large") > 8 and tasks.pop(None) > 8
+    assert len(tasks) == 100 and set(tasks.values()) == {1}
+
+
+def test_customer_features_deal_payments_by_customer(spark, odd):
+    payments = transactions.load_payments(spark, odd)
+    for features in (rfm_features(payments), feature_state(payments, read_transactions(spark, odd))):
+        assert "hashpartitioning(CustomerId" in _plan(features) and "REPARTITION_BY_NUM" in _plan(features)
+
+
+def test_payments_are_sorted_only_where_they_arrive(spark, odd):
+    plan = _plan(transactions.load_payments(spark, odd))
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
