@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kredo.operators.aggregate import by_customer
 from kredo.plans.merge import feature_state, merged_payments
+from kredo.plans.preprocess import PAYMENT_CATEGORIES
 from kredo.sources import transactions
 from kredo.sources.tables import read_transactions
 
@@ -72,3 +73,13 @@ def test_customer_features_deal_payments_by_customer(spark, odd):
 def test_payments_are_sorted_only_where_they_arrive(spark, odd):
     plan = _plan(transactions.load_payments(spark, odd))
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
+@pytest.mark.parametrize("needed", [
+    PAYMENT_CATEGORIES,
+])
+def test_small_tasks_are_not_merged_again(spark, odd, monkeypatch, needed):
+    """Fewer tasks than the session's shuffle partitions: their number must be given, or they grow with the table."""
+    monkeypatch.setattr(transactions, "ROWS_PER_TASK", -(-read_transactions(spark, odd).count() // 6))
+    payments = transactions.load_payments(spark, odd, needed=needed)
+    assert "6), REPARTITION_BY_NUM" in _plan(payments) and payments.rdd.getNumPartitions() == 6
