@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kredo.operators.aggregate import by_customer
 from kredo.plans.merge import feature_state, merged_payments
-from kredo.plans.preprocess import PAYMENT_CATEGORIES
+from kredo.plans.preprocess import FRAUD_CATEGORIES, PAYMENT_CATEGORIES
 from kredo.sources import transactions
 from kredo.sources.tables import read_transactions
 
@@ -77,6 +77,7 @@ def test_payments_are_sorted_only_where_they_arrive(spark, odd):
 
 @pytest.mark.parametrize("needed", [
     PAYMENT_CATEGORIES,
+    [*FRAUD_CATEGORIES, "FraudResult"],
 ])
 def test_small_tasks_are_not_merged_again(spark, odd, monkeypatch, needed):
     """Fewer tasks than the session's shuffle partitions: their number must be given, or they grow with the table."""
