@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kredo.functions.time import whole_days
 from kredo.operators.aggregate import KEY, MODE_COLUMNS, TIME, with_time_features
+from kredo.sources.transactions import small_tasks
 
 VALUE, HOUR, DAY = "Value", "TransactionHour", "TransactionDay"
 
@@ -29,40 +30,46 @@ def value_states(payments: DataFrame, until: str) -> DataFrame:
         F.sum(day).alias("days"), F.max(HOUR).alias("latest_hour"), F.max(DAY).alias("latest_day"))
 
 
-def _category(column: str, kind: str) -> Column:
+def _category(position: int, column: str, kind: str) -> Column:
     """A category that orders as its column does: numbers by size, text by code point."""
     number, text = (F.lit(None), F.col(column)) if kind == "string" else (F.col(column), F.lit(None))
-    return F.struct(F.lit(column).alias("column"), number.cast("long").alias("number"), text.cast("string").alias("text"))
+    return F.struct(F.lit(position).alias("column"), number.cast("long").alias("number"), text.cast("string").alias("text"))
 
 
-def leading_categories(payments: DataFrame, until: str, columns: list[str] = MODE_COLUMNS) -> DataFrame:
+def leading_categories(payments: DataFrame, until: str, tasks: int, columns: list[str] = MODE_COLUMNS) -> DataFrame:
     """Per customer and ``until``, the category of each column that leads among those just added to.
 
     A category's count only grows, so the most frequent one at any time is the best of the leaders
     up to then. A leader is its negative count and its value: the least one wins, and ties go to
-    the smallest value.
+    the smallest value. The counts that a customer has for one ``until`` move together, as one row,
+    to one of ``tasks`` tasks.
     """
     kinds = dict(payments.dtypes)
-    categories = F.explode(F.array(*[_category(column, kinds[column]) for column in columns])).alias("category")
+    categories = F.explode(F.array(*[_category(i, column, kinds[column]) for i, column in enumerate(columns)])).alias("category")
     counts = (payments.select(KEY, until, categories).where("category.number is not null or category.text is not null")
               .groupBy(KEY, until, "category").count())
+    together = counts.groupBy(KEY, until).agg(F.collect_list(F.struct("category", "count")).alias("counts")).repartition(tasks, KEY)
     upto = Window.partitionBy(KEY, "category").orderBy(until)
     leader = F.struct((-F.sum("count").over(upto)).alias("count"), "category.number", "category.text")
-    ranked = counts.repartition(KEY).select(KEY, until, F.col("category.column").alias("column"), leader.alias("leader"))
-    return ranked.groupBy(KEY, until).agg(*[F.min(F.when(F.col("column") == column, F.col("leader"))).alias(column)
-                                            for column in columns])
+    ranked = together.select(KEY, until, F.inline("counts")).select(KEY, until, F.col("category.column").alias("column"), leader.alias("leader"))
+    return ranked.groupBy(KEY, until).agg(*[F.min(F.when(F.col("column") == i, F.col("leader"))).alias(column)
+                                            for i, column in enumerate(columns)])
 
 
 def features_at(payments: DataFrame, points: DataFrame, until: str) -> DataFrame:
     """RFM features of customers at the times of ``points``, from all payments that lead up to them.
 
-    ``payments`` name in ``until`` the first point in time after each; ``points`` has the distinct
+    Both tables are stored ones. ``payments`` name in ``until`` the first point in time after each; ``points`` has the distinct
     pairs of customer and ``until`` to answer. Recency is whole days from the last payment to the
     point. A pair without any earlier payment has sums of 0, the category 'MISSING' and else nulls.
     """
-    states = value_states(payments, until).join(leading_categories(payments, until), [KEY, until], "left")
+    n = payments.count()
+    tasks, all_tasks = [small_tasks(payments.sparkSession, rows) for rows in (n, n + points.count())]
+    # Payments are narrower than the states and counts made of them, so they are what moves.
+    dealt = payments.repartition(tasks, KEY, until)
     asked = points.select(KEY, until).withColumn("asked", F.lit(True))
-    rows = states.unionByName(asked, allowMissingColumns=True)
+    rows = (value_states(dealt, until).unionByName(leading_categories(dealt, until, tasks), allowMissingColumns=True)
+            .unionByName(asked, allowMissingColumns=True).repartition(all_tasks, KEY))
     upto = Window.partitionBy(KEY).orderBy(until)
     # Deviations are taken from the customer's first mean, so that large equal values leave no rounding error.
     rows = rows.withColumn("base", F.first("mean", ignorenulls=True).over(upto)).withColumn("off", F.col("mean") - F.col("base"))

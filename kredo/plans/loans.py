@@ -64,8 +64,8 @@ def customer_feature_history(spark: SparkSession, base_dir: str) -> DataFrame:
     known = payments.where(F.col(KEY).isNotNull())
     first = known.groupBy(KEY).agg(F.min("snapshot").alias("first"))
     ends = weeks.agg(F.sort_array(F.collect_list("snapshot")).alias("ends"))
-    points = first.withColumn("ends", ends.scalar()).select(
-        KEY, F.explode(F.filter("ends", lambda end: end >= F.col("first"))).alias("snapshot"))
+    points = materialize(first.withColumn("ends", ends.scalar()).select(
+        KEY, F.explode(F.filter("ends", lambda end: end >= F.col("first"))).alias("snapshot")))
     return store(features_at(known, points, "snapshot").select("snapshot", KEY, *FEATURES), "customer_feature_history")
 
 

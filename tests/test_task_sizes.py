@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kredo.operators.aggregate import by_customer
+from kredo.operators.running import features_at
 from kredo.plans.merge import feature_state, merged_payments
 from kredo.plans.preprocess import FRAUD_CATEGORIES, PAYMENT_CATEGORIES
 from kredo.sources import transactions
@@ -85,3 +86,15 @@ def test_small_tasks_are_not_merged_again(spark, odd, monkeypatch, needed):
     monkeypatch.setattr(transactions, "ROWS_PER_TASK", -(-read_transactions(spark, odd).count() // 6))
     payments = transactions.load_payments(spark, odd, needed=needed)
     assert "6), REPARTITION_BY_NUM" in _plan(payments) and payments.rdd.getNumPartitions() == 6
+
+
+def test_states_over_time_move_in_small_tasks(spark):
+    time = F.timestamp_seconds(F.col("id") * 86400).cast("timestamp_ntz")
+    payments = spark.range(60).select(
+        F.concat(F.lit("c"), F.col("id") % 3).alias("CustomerId"), time.alias("TransactionStartTime"), F.lit(1.0).alias("Value"),
+        *[F.lit("a").alias(c) for c in ("ProviderId", "ProductCategory", "ChannelId", "CurrencyCode")],
+        *[F.lit(1).alias(c) for c in ("PricingStrategy", "CountryCode")], F.date_trunc("month", time).cast("timestamp_ntz").alias("until"))
+    found = features_at(payments, payments.select("CustomerId", "until").distinct(), "until")
+    moved = [line for line in _plan(found).split("\n") if "Exchange" in line and "REPARTITION_BY_NUM" in line]
+    assert len(moved) == 4
+    assert {(r["CustomerId"], r["Frequency"], r["ProviderId"]) for r in found.collect()} >= {("c0", 20, "a"), ("c1", 20, "a"), ("c2", 20, "a")}
