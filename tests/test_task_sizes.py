@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kredo.operators.aggregate import by_customer
 from kredo.operators.running import features_at
+from kredo.plans.features import NEED_RFM
 from kredo.plans.merge import feature_state, merged_payments
 from kredo.plans.preprocess import FRAUD_CATEGORIES, PAYMENT_CATEGORIES
 from kredo.sources import transactions
@@ -80,6 +81,7 @@ def test_payments_are_sorted_only_where_they_arrive(spark, odd):
     PAYMENT_CATEGORIES,
     [*FRAUD_CATEGORIES, "FraudResult"],
     ["AccountId", "CustomerId"],
+    NEED_RFM,
 ])
 def test_small_tasks_are_not_merged_again(spark, odd, monkeypatch, needed):
     """Fewer tasks than the session's shuffle partitions: their number must be given, or they grow with the table."""
