@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kredo.functions.search import with_count_upto
+
 METRIC_COLUMNS = ["n", "accuracy", "precision", "recall", "f1", "roc_auc"]
 MODEL_NAMES = ["logistic_regression", "random_forest", "gradient_boosting"]
 
@@ -79,9 +81,8 @@ def roc_auc(scored: DataFrame, score_col: str = "score", label: str = "label", r
     probs = [i / ranges for i in range(1, ranges)]
     cuts = per_score.agg(F.percentile_approx("s", F.array(*[F.lit(p) for p in probs]), 10000)).first()[0]
     bounds = sorted(set(cuts or []))
-    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else None
-    r = F.size(F.filter(arr, lambda b: b < F.col("s"))) if arr is not None else F.lit(0)
-    bucketed = per_score.withColumn("r", r)
+    cut = F.array(*[F.lit(float(b)) for b in bounds]).cast("array<double>")
+    bucketed = with_count_upto(per_score.withColumn("cuts", cut), "r", "cuts", "s", len(bounds), strict=True).drop("cuts")
     range_totals = bucketed.groupBy("r").agg(F.sum("neg").alias("rneg"))
     before = range_totals.withColumn(
         "neg_before_range",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kredo.operators.aggregate import by_customer
 from kredo.operators.running import features_at
-from kredo.plans.features import NEED_RFM
+from kredo.plans.features import NEED_RFM, rfm_features
 from kredo.plans.merge import feature_state, merged_payments
 from kredo.plans.preprocess import FRAUD_CATEGORIES, PAYMENT_CATEGORIES
 from kredo.sources import transactions
@@ -72,6 +72,23 @@ def test_customer_features_deal_payments_by_customer(spark, odd):
     assert "hashpartitioning(CustomerId" in plan and "REPARTITION_BY_NUM" in plan
 
 
+def test_categories_are_counted_where_a_customers_payments_meet(spark, monkeypatch):
+    """Also for a customer with more payments than a task should hold, whose payments are spread."""
+    customer = F.when(F.col("id") < 300, "large").when(F.col("id") >= 600, F.concat(F.lit("c"), F.col("id") % 40))
+    time = F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz")
+    payments = spark.range(1000).select(
+        customer.alias("CustomerId"), time.alias("TransactionStartTime"), F.lit(2.0).alias("Value"),
+        *[(F.col("id") % 3).cast("string").alias(c) for c in ("ProviderId", "ProductCategory", "ChannelId", "CurrencyCode")],
+        *[F.lit(1).alias(c) for c in ("PricingStrategy", "CountryCode")])
+    whole = rfm_features(payments)
+    assert "hashpartitioning(CustomerId" in _plan(whole) and _plan(whole).count("REPARTITION_BY_NUM") == 1
+    monkeypatch.setattr(transactions, "ROWS_PER_TASK", 100)
+    rows = lambda df: {r["CustomerId"]: [pytest.approx(x, rel=1e-12) if isinstance(x, float) else x for x in r] for r in df.collect()}
+    spread = {r["CustomerId"]: r for r in rfm_features(payments).collect()}
+    assert {customer: list(r) for customer, r in spread.items()} == rows(whole)
+    assert len(spread) == 41 and spread["large"]["Frequency"] == 300 and spread["large"]["ProviderId"] == "0"
+
+
 def test_payments_are_sorted_only_where_they_arrive(spark, odd):
     plan = _plan(transactions.load_payments(spark, odd))
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
